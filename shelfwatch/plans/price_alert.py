@@ -166,8 +166,12 @@ class PriceAlert:
                                & F.col("current_quantity").isNotNull() & (F.col("current_quantity") != 0))
 
     def _in_shop_brands(self) -> DataFrame:
-        # The brands present in the brand shares are those of the scoped diff.
-        return self.scoped().select("manufacturer_id").distinct()
+        # The brands of the brand shares are those with a diff row sold on the
+        # shop; the full-row deduplication of the scoped diff does not change
+        # that set, so it is skipped here.
+        keys = self.parts().select("manufacturer_id", "mpn")
+        return self.diff.join(keys, on=["manufacturer_id", "mpn"], how="left_semi") \
+            .select("manufacturer_id").distinct()
 
     def brand_detail(self) -> DataFrame:
         rows = self._listed().join(self._in_shop_brands(), on="manufacturer_id", how="left_semi")

@@ -31,7 +31,10 @@ def recent_commits(commits: DataFrame, operation: str = DEFAULT_OPERATION, n: in
     table name over a commit log, which holds one row per commit.
     """
     w = Window.partitionBy("table_name").orderBy(F.col("committed_at").desc(), F.col("version").desc())
-    return (commits.where(F.col("operation") == F.lit(operation))
+    # A commit log holds one row per commit, so it is ranked in a single task:
+    # one partition satisfies the per-table windows and groupings that follow
+    # without any shuffle.
+    return (commits.where(F.col("operation") == F.lit(operation)).coalesce(1)
             .select("table_name", "version", "committed_at", "operation",
                     (F.row_number().over(w) - 1).cast("int").alias("rank"))
             .where(F.col("rank") < n))
