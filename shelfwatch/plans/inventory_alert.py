@@ -85,6 +85,7 @@ class InventoryAlert:
         self.t = tables
         self.config = config or InventoryAlertConfig()
         self._diff_override: DataFrame | None = None
+        self._stored: dict[str, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, **params) -> "InventoryAlert":
@@ -138,6 +139,10 @@ class InventoryAlert:
     def with_shipping(self, product_version: int, shipping_version: int) -> DataFrame:
         return cat.with_shipping(self.sellable(product_version), self.rates(shipping_version))
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Serve ``name`` (``top_brands``, ``brand_alerts``...) from an already written result."""
+        self._stored[name] = df
+
     def use_diff(self, diff: DataFrame) -> None:
         self._diff_override = diff
 
@@ -169,10 +174,14 @@ class InventoryAlert:
         return trailing_sales(self.t.sales, c.as_of, c.days, c.order_type)
 
     def top_brands(self) -> DataFrame:
+        if "top_brands" in self._stored:
+            return self._stored["top_brands"]
         return top_by_revenue(revenue_by_brand_name(self.trailing(), self.t.brands),
                               "manufacturer_id", "brand", self.config.top_n)
 
     def top_vendors(self) -> DataFrame:
+        if "top_vendors" in self._stored:
+            return self._stored["top_vendors"]
         return top_by_revenue(revenue_by_vendor_name(self.trailing(), self.t.vendors),
                               "vendor_id", "vendor", self.config.top_n)
 
@@ -186,6 +195,8 @@ class InventoryAlert:
                                           "mpn_changed", *RATE_COLUMNS), "manufacturer_id")
 
     def brand_alerts(self) -> DataFrame:
+        if "brand_alerts" in self._stored:
+            return self._stored["brand_alerts"]
         return alert_order(self.brand_rates().where(any_rate_at_least(self.config.alert_at_least)),
                            "manufacturer_id")
 
@@ -198,6 +209,8 @@ class InventoryAlert:
                                           "total_mpn", "mpn_changed", *RATE_COLUMNS), "today_vendor_id")
 
     def vendor_alerts(self) -> DataFrame:
+        if "vendor_alerts" in self._stored:
+            return self._stored["vendor_alerts"]
         return alert_order(self.vendor_rates().where(any_rate_at_least(self.config.alert_at_least)),
                            "today_vendor_id")
 

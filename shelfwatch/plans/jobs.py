@@ -38,6 +38,27 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return read_dataset(df.sparkSession, path, df.schema)
 
 
+def _run_alert(plan, folder: str, report: str, fmt: str) -> DataFrame:
+    """Write an alert's sheets, reusing written intermediates, and return the manifest.
+
+    The diff and the top-N lists are written once; the two alert sheets are
+    written next and read back, so the drill-down and average sheets and the
+    message filter on the written alert sets instead of recomputing them.
+    """
+    spark = plan.t.spark
+    plan.use_diff(_materialize(plan.diff, f"{folder}/_diff"))
+    plan.use("top_brands", _materialize(plan.top_brands(), f"{folder}/_top_brands"))
+    plan.use("top_vendors", _materialize(plan.top_vendors(), f"{folder}/_top_vendors"))
+    alerts = {"Brand alerts": plan.brand_alerts(), "Vendor alerts": plan.vendor_alerts()}
+    first = write_sheets(alerts, folder, report, fmt)
+    plan.use("brand_alerts", read_dataset(spark, sheet_path(folder, report, "Brand alerts"),
+                                          alerts["Brand alerts"].schema, fmt))
+    plan.use("vendor_alerts", read_dataset(spark, sheet_path(folder, report, "Vendor alerts"),
+                                           alerts["Vendor alerts"].schema, fmt))
+    rest = {name: df for name, df in plan.sheets().items() if name not in alerts}
+    return first.unionByName(write_sheets(rest, folder, report, fmt))
+
+
 def price_alert_job(spark: SparkSession, root: str, out_dir: str | None = None, fmt: str = "parquet",
                     **params) -> DataFrame:
     """Run the daily price alert: six sheets, one gated message, a manifest of the sheets."""
@@ -45,12 +66,8 @@ def price_alert_job(spark: SparkSession, root: str, out_dir: str | None = None,
     plan = PriceAlert.at(spark, root, **params)
     v = plan.versions  # fails clearly before anything is written
     folder = run_folder(out_dir, "price", plan.config.as_of)
-    plan.use_diff(_materialize(plan.diff, f"{folder}/_diff"))
-    sheets = plan.sheets()
-    manifest = write_sheets(sheets, folder, "price", fmt)
-    alerts = {name: read_dataset(spark, sheet_path(folder, "price", name), sheets[name].schema, fmt)
-              for name in ("Brand alerts", "Vendor alerts")}
-    message = price_message(plan, alerts["Brand alerts"], alerts["Vendor alerts"])
+    manifest = _run_alert(plan, folder, "price", fmt)
+    message = price_message(plan, plan.brand_alerts(), plan.vendor_alerts())
     upsert_outbox(message.withColumn("as_of", ts_lit(plan.config.as_of)), f"{out_dir}/outbox")
     return manifest.select("sheet", "rows", F.lit(v.current).cast("long").alias("current_version"),
                            F.lit(v.previous).cast("long").alias("previous_version"))
@@ -63,12 +80,8 @@ def inventory_alert_job(spark: SparkSession, root: str, out_dir: str | None = No
     plan = InventoryAlert.at(spark, root, **params)
     p, s = plan.product_versions, plan.shipping_versions
     folder = run_folder(out_dir, "inventory", plan.config.as_of)
-    plan.use_diff(_materialize(plan.diff, f"{folder}/_diff"))
-    sheets = plan.sheets()
-    manifest = write_sheets(sheets, folder, "inventory", fmt)
-    alerts = {name: read_dataset(spark, sheet_path(folder, "inventory", name), sheets[name].schema, fmt)
-              for name in ("Brand alerts", "Vendor alerts")}
-    message = inventory_message(plan, alerts["Brand alerts"], alerts["Vendor alerts"])
+    manifest = _run_alert(plan, folder, "inventory", fmt)
+    message = inventory_message(plan, plan.brand_alerts(), plan.vendor_alerts())
     upsert_outbox(message.withColumn("as_of", ts_lit(plan.config.as_of)), f"{out_dir}/outbox")
     return manifest.select(
         "sheet", "rows",

@@ -73,6 +73,7 @@ class PriceAlert:
         self.t = tables
         self.config = config or PriceAlertConfig()
         self._diff_override: DataFrame | None = None
+        self._stored: dict[str, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, **params) -> "PriceAlert":
@@ -99,6 +100,10 @@ class PriceAlert:
     def sellable(self, version: int) -> DataFrame:
         return cat.sellable(snapshot_at_version(self.t.products, version))
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Serve ``name`` (``top_brands``, ``brand_alerts``...) from an already written result."""
+        self._stored[name] = df
+
     def use_diff(self, diff: DataFrame) -> None:
         """Use an already materialized diff (for example one written by a job)."""
         self._diff_override = diff
@@ -127,10 +132,14 @@ class PriceAlert:
         return trailing_sales(self.t.sales, c.as_of, c.days, c.order_type)
 
     def top_brands(self) -> DataFrame:
+        if "top_brands" in self._stored:
+            return self._stored["top_brands"]
         return top_by_revenue(revenue_by_brand_name(self.trailing(), self.t.brands),
                               "manufacturer_id", "brand", self.config.top_n)
 
     def top_vendors(self) -> DataFrame:
+        if "top_vendors" in self._stored:
+            return self._stored["top_vendors"]
         return top_by_revenue(revenue_by_vendor_name(self.trailing(), self.t.vendors),
                               "vendor_id", "vendor", self.config.top_n)
 
@@ -157,6 +166,8 @@ class PriceAlert:
                            "manufacturer_id")
 
     def brand_alerts(self) -> DataFrame:
+        if "brand_alerts" in self._stored:
+            return self._stored["brand_alerts"]
         shares = self.brand_shares().where(both_shares_above(self.config.alert_above))
         return alert_order(shares, "manufacturer_id")
 
@@ -204,6 +215,8 @@ class PriceAlert:
                                           *SHARE_COLUMNS), "today_vendor_id")
 
     def vendor_alerts(self) -> DataFrame:
+        if "vendor_alerts" in self._stored:
+            return self._stored["vendor_alerts"]
         shares = self.vendor_shares().where(both_shares_above(self.config.alert_above))
         return alert_order(shares, "today_vendor_id")
 
