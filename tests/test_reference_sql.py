@@ -8,7 +8,7 @@ repeated keys, and on the smallest regular folder.
 import pytest
 
 from compare import diff_results, duckdb_rows
-from shelfwatch.plans import audit, backfill, catalog, contact_center, inventory_alert, loads, price_alert
+from shelfwatch.plans import audit, backfill, catalog, comparison, contact_center, inventory_alert, loads, price_alert
 from shelfwatch.plans import sql as reference_sql
 from shelfwatch.streaming import activity_kpis
 
@@ -71,6 +71,7 @@ QUERIES = {
     "product_snapshot_audit": audit.product_snapshot_audit,
     "shipping_snapshot_audit": audit.shipping_snapshot_audit,
     "snapshot_coverage": audit.snapshot_coverage,
+    "sales_metrics_comparison": comparison.sales_metrics_comparison,
 }
 # Queries that write outputs get a fresh target per run.
 WRITING = {
