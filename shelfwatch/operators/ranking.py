@@ -18,11 +18,13 @@ def trailing_sales(sales: DataFrame, as_of: str | datetime, days: int = 30,
     """Lines of one order type dated on or after ``date(as_of) - days``; no upper bound.
 
     The filters are literals, so they reach the Parquet scan.  A line that
-    arrived twice (same ``line_id``, same values) counts once.
+    arrived twice carries the same values both times, so removing exact
+    copies counts it once; keyed on whole rows the deduplication is a hash
+    aggregate with map-side combining.
     """
     start = F.date_sub(F.to_date(ts_lit(as_of)), int(days))
     kept = sales.where((F.col("order_type") == F.lit(order_type)) & (F.col("order_date") >= start))
-    return kept.dropDuplicates(["line_id"]).select(*SALES_COLUMNS)
+    return kept.select(*SALES_COLUMNS).distinct()
 
 
 def revenue_by_brand_name(trailing: DataFrame, brands: DataFrame) -> DataFrame:

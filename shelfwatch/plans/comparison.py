@@ -5,7 +5,9 @@ from the sales lines (each line once), orders, interactions and revenue from
 contact-center activity (each activity once), the share of sales orders the
 contact center booked, and the stock of the last product version committed in
 that month.  Each source is reduced to one row per month by a grouped
-aggregate before the three small monthly tables are joined.
+aggregate before the three small monthly tables are joined.  Replayed rows
+are exact copies of their first arrival, so whole-row deduplication counts
+each line and activity once.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from ..sources.tables import Tables
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
-    lines = sales.dropDuplicates(["line_id"])
+    lines = sales.select("line_id", "order_no", "order_date", "brand", "gross_revenue", "order_type").distinct()
     return lines.groupBy(F.trunc("order_date", "month").alias("period")).agg(
         F.count_distinct(F.when(F.col("order_type") == "Sale", F.col("order_no"))).alias("sales_orders"),
         F.count(F.lit(1)).alias("sales_lines"),
@@ -29,7 +31,7 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
 
 
 def monthly_activity(activity: DataFrame) -> DataFrame:
-    rows = activity.dropDuplicates(["activity_id"])
+    rows = activity.select("activity_id", "ts", "orders", "interactions", "gross_revenue").distinct()
     return rows.groupBy(F.trunc(F.to_date("ts"), "month").alias("period")).agg(
         F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("cc_orders"),
         F.coalesce(F.sum("interactions"), F.lit(0)).cast("long").alias("cc_interactions"),

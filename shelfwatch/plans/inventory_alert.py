@@ -32,6 +32,7 @@ from ..sources.tables import Tables
 from ..sources.versions import (GAP_OPERATIONS, VersionPair, baseline_by_gap, newest_version,
                                 resolve_pair, snapshot_at_version)
 from . import defaults
+from .common import PlanSteps, plan_step
 
 INVENTORY_CHANGES_COLUMNS = [
     "id", "manufacturer_id", "brand", "mpn", "ptype_id", "ptype_group_id", "group_name",
@@ -78,14 +79,13 @@ class InventoryAlertConfig:
     cc: tuple = field(default=defaults.INVENTORY_CC)
 
 
-class InventoryAlert:
+class InventoryAlert(PlanSteps):
     """All sheets of one inventory-alert run, sharing one diff definition."""
 
     def __init__(self, tables: Tables, config: InventoryAlertConfig | None = None):
         self.t = tables
         self.config = config or InventoryAlertConfig()
-        self._diff_override: DataFrame | None = None
-        self._stored: dict[str, DataFrame] = {}
+        self._init_steps()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, **params) -> "InventoryAlert":
@@ -139,17 +139,12 @@ class InventoryAlert:
     def with_shipping(self, product_version: int, shipping_version: int) -> DataFrame:
         return cat.with_shipping(self.sellable(product_version), self.rates(shipping_version))
 
-    def use(self, name: str, df: DataFrame) -> None:
-        """Serve ``name`` (``top_brands``, ``brand_alerts``...) from an already written result."""
-        self._stored[name] = df
-
-    def use_diff(self, diff: DataFrame) -> None:
-        self._diff_override = diff
-
     @property
     def diff(self) -> DataFrame:
-        if self._diff_override is not None:
-            return self._diff_override
+        return self._diff()
+
+    @plan_step
+    def _diff(self) -> DataFrame:
         p, s = self.product_versions, self.shipping_versions
         raw = snapshot_diff(self.with_shipping(p.current, s.current),
                             self.with_shipping(p.previous, s.previous), INVENTORY_METRICS)
@@ -164,28 +159,29 @@ class InventoryAlert:
                         F.when(F.col("out_of_stock") == 1, F.lit("out")).otherwise(F.lit("back"))
                         .alias("transition"))
 
+    @plan_step
     def scoped(self) -> DataFrame:
         parts = domain_parts(self.t.fitments, self.t.vehicle_domains, self.config.domain)
         return scope_to_domain(self.diff, parts, self.config.domain)
 
     # -- labels -----------------------------------------------------------
+    @plan_step
     def trailing(self) -> DataFrame:
         c = self.config
         return trailing_sales(self.t.sales, c.as_of, c.days, c.order_type)
 
+    @plan_step
     def top_brands(self) -> DataFrame:
-        if "top_brands" in self._stored:
-            return self._stored["top_brands"]
         return top_by_revenue(revenue_by_brand_name(self.trailing(), self.t.brands),
                               "manufacturer_id", "brand", self.config.top_n)
 
+    @plan_step
     def top_vendors(self) -> DataFrame:
-        if "top_vendors" in self._stored:
-            return self._stored["top_vendors"]
         return top_by_revenue(revenue_by_vendor_name(self.trailing(), self.t.vendors),
                               "vendor_id", "vendor", self.config.top_n)
 
     # -- summaries --------------------------------------------------------
+    @plan_step
     def brand_rates(self) -> DataFrame:
         rates = change_rates(self.scoped(), ["domain", "manufacturer_id", "brand"])
         sizes = cat.catalog_size(self.live, "manufacturer_id").withColumnRenamed("manufacturer_id", "_bid")
@@ -194,12 +190,12 @@ class InventoryAlert:
         return alert_order(flagged.select("domain", "top_flag", "manufacturer_id", "brand", "total_mpn",
                                           "mpn_changed", *RATE_COLUMNS), "manufacturer_id")
 
+    @plan_step
     def brand_alerts(self) -> DataFrame:
-        if "brand_alerts" in self._stored:
-            return self._stored["brand_alerts"]
         return alert_order(self.brand_rates().where(any_rate_at_least(self.config.alert_at_least)),
                            "manufacturer_id")
 
+    @plan_step
     def vendor_rates(self) -> DataFrame:
         rates = change_rates(self.scoped(), ["domain", "today_vendor_id", "vendor_name"])
         sizes = cat.catalog_size(self.live, "today_vendor_id").withColumnRenamed("today_vendor_id", "_vid")
@@ -208,9 +204,8 @@ class InventoryAlert:
         return alert_order(flagged.select("domain", "top_flag", "today_vendor_id", "vendor_name",
                                           "total_mpn", "mpn_changed", *RATE_COLUMNS), "today_vendor_id")
 
+    @plan_step
     def vendor_alerts(self) -> DataFrame:
-        if "vendor_alerts" in self._stored:
-            return self._stored["vendor_alerts"]
         return alert_order(self.vendor_rates().where(any_rate_at_least(self.config.alert_at_least)),
                            "today_vendor_id")
 

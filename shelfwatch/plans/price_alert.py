@@ -34,6 +34,7 @@ from ..sources.tables import Tables
 from ..sources.versions import (VersionPair, baseline_by_lookback, newest_version, resolve_pair,
                                 snapshot_at_version)
 from . import defaults
+from .common import PlanSteps, plan_step
 
 PRICE_CHANGES_COLUMNS = [
     "id", "manufacturer_id", "brand", "mpn", "ptype_id", "ptype_group_id", "group_name",
@@ -66,14 +67,13 @@ class PriceAlertConfig:
     recipients: tuple = field(default=defaults.PRICE_RECIPIENTS)
 
 
-class PriceAlert:
+class PriceAlert(PlanSteps):
     """All sheets of one price-alert run, sharing one diff definition."""
 
     def __init__(self, tables: Tables, config: PriceAlertConfig | None = None):
         self.t = tables
         self.config = config or PriceAlertConfig()
-        self._diff_override: DataFrame | None = None
-        self._stored: dict[str, DataFrame] = {}
+        self._init_steps()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, **params) -> "PriceAlert":
@@ -100,18 +100,12 @@ class PriceAlert:
     def sellable(self, version: int) -> DataFrame:
         return cat.sellable(snapshot_at_version(self.t.products, version))
 
-    def use(self, name: str, df: DataFrame) -> None:
-        """Serve ``name`` (``top_brands``, ``brand_alerts``...) from an already written result."""
-        self._stored[name] = df
-
-    def use_diff(self, diff: DataFrame) -> None:
-        """Use an already materialized diff (for example one written by a job)."""
-        self._diff_override = diff
-
     @property
     def diff(self) -> DataFrame:
-        if self._diff_override is not None:
-            return self._diff_override
+        return self._diff()
+
+    @plan_step
+    def _diff(self) -> DataFrame:
         v = self.versions
         raw = snapshot_diff(self.sellable(v.current), self.sellable(v.previous), PRICE_METRICS)
         return cat.with_names(raw, self.t.brands, self.t.vendors, self.t.groups).select(*PRICE_CHANGES_COLUMNS)
@@ -120,41 +114,46 @@ class PriceAlert:
         v = self.versions
         return unmatched_rows(self.sellable(v.current), self.sellable(v.previous))
 
+    @plan_step
     def parts(self) -> DataFrame:
         return domain_parts(self.t.fitments, self.t.vehicle_domains, self.config.domain)
 
+    @plan_step
     def scoped(self) -> DataFrame:
         return scope_to_domain(self.diff, self.parts(), self.config.domain)
 
     # -- labels -----------------------------------------------------------
+    @plan_step
     def trailing(self) -> DataFrame:
         c = self.config
         return trailing_sales(self.t.sales, c.as_of, c.days, c.order_type)
 
+    @plan_step
     def top_brands(self) -> DataFrame:
-        if "top_brands" in self._stored:
-            return self._stored["top_brands"]
         return top_by_revenue(revenue_by_brand_name(self.trailing(), self.t.brands),
                               "manufacturer_id", "brand", self.config.top_n)
 
+    @plan_step
     def top_vendors(self) -> DataFrame:
-        if "top_vendors" in self._stored:
-            return self._stored["top_vendors"]
         return top_by_revenue(revenue_by_vendor_name(self.trailing(), self.t.vendors),
                               "vendor_id", "vendor", self.config.top_n)
 
+    @plan_step
     def promo_entities(self) -> DataFrame:
         return cat.promo_entities(self.t.promotions, self.live, self.t.brands, self.t.vendors)
 
+    @plan_step
     def brand_promo_end(self) -> DataFrame:
         return cat.last_promo_end(self.promo_entities(), "manufacturer_id", "brand") \
             .select("manufacturer_id", "brand", "last_promo_end")
 
+    @plan_step
     def vendor_promo_end(self) -> DataFrame:
         return cat.last_promo_end(self.promo_entities(), "today_vendor_id", "vendor_name") \
             .select("today_vendor_id", "vendor_name", "last_promo_end")
 
     # -- brand sheets -----------------------------------------------------
+    @plan_step
     def brand_shares(self) -> DataFrame:
         c = self.config
         counts = increase_counts(self.scoped(), ["domain", "manufacturer_id", "brand"], c.count_above)
@@ -165,9 +164,8 @@ class PriceAlert:
         return alert_order(flagged.select("domain", "top_flag", "manufacturer_id", "brand", *SHARE_COLUMNS),
                            "manufacturer_id")
 
+    @plan_step
     def brand_alerts(self) -> DataFrame:
-        if "brand_alerts" in self._stored:
-            return self._stored["brand_alerts"]
         shares = self.brand_shares().where(both_shares_above(self.config.alert_above))
         return alert_order(shares, "manufacturer_id")
 
@@ -176,6 +174,7 @@ class PriceAlert:
         return self.diff.where(((F.col("cost_pct") > above) | (F.col("price_pct") > above))
                                & F.col("current_quantity").isNotNull() & (F.col("current_quantity") != 0))
 
+    @plan_step
     def _in_shop_brands(self) -> DataFrame:
         # The brands of the brand shares are those with a diff row sold on the
         # shop; the full-row deduplication of the scoped diff does not change
@@ -200,6 +199,7 @@ class PriceAlert:
                                           "avg_price_pct"), "manufacturer_id", "brand")
 
     # -- vendor sheets ----------------------------------------------------
+    @plan_step
     def vendor_shares(self) -> DataFrame:
         c = self.config
         counts = self.scoped().groupBy("domain", "today_vendor_id", "vendor_name").agg(
@@ -214,9 +214,8 @@ class PriceAlert:
         return alert_order(flagged.select("domain", "top_flag", "today_vendor_id", "vendor_name",
                                           *SHARE_COLUMNS), "today_vendor_id")
 
+    @plan_step
     def vendor_alerts(self) -> DataFrame:
-        if "vendor_alerts" in self._stored:
-            return self._stored["vendor_alerts"]
         shares = self.vendor_shares().where(both_shares_above(self.config.alert_above))
         return alert_order(shares, "today_vendor_id")
 
