@@ -30,7 +30,7 @@ from ..operators.summaries import (RATE_MARKS, alert_order, any_change, any_rate
                                    average_changes, change_rates)
 from ..sources.tables import Tables
 from ..sources.versions import (GAP_OPERATIONS, VersionPair, baseline_by_gap, newest_version,
-                                resolve_pair, snapshot_at_version)
+                                resolve_pairs, snapshot_at_version)
 from . import defaults
 from .common import PlanSteps, plan_step
 
@@ -100,22 +100,15 @@ class InventoryAlert(PlanSteps):
     @cached_property
     def _resolved(self) -> tuple[VersionPair, VersionPair]:
         c = self.config
-        need = (c.product_current is None or c.product_previous is None
-                or c.shipping_current is None or c.shipping_previous is None)
-        base = self.baselines().cache() if need else None
-        try:
-            if c.product_current is not None and c.product_previous is not None:
-                prod = VersionPair("product", c.product_current, c.product_previous)
-            else:
-                prod = resolve_pair(base, "product")
-            if c.shipping_current is not None and c.shipping_previous is not None:
-                ship = VersionPair("shipping", c.shipping_current, c.shipping_previous)
-            else:
-                ship = resolve_pair(base, "shipping")
-        finally:
-            if base is not None:
-                base.unpersist()
-        return prod, ship
+        given = {}
+        if c.product_current is not None and c.product_previous is not None:
+            given["product"] = VersionPair("product", c.product_current, c.product_previous)
+        if c.shipping_current is not None and c.shipping_previous is not None:
+            given["shipping"] = VersionPair("shipping", c.shipping_current, c.shipping_previous)
+        missing = [name for name in ("product", "shipping") if name not in given]
+        if missing:
+            given.update(resolve_pairs(self.baselines(), missing))
+        return given["product"], given["shipping"]
 
     @property
     def product_versions(self) -> VersionPair:

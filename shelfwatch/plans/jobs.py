@@ -121,9 +121,15 @@ def report_sheet_export(spark: SparkSession, root: str, folder: str | None = Non
     return write_sheets(sheets, folder, report, fmt)
 
 
-def outbox_upsert(spark: SparkSession, root: str, outbox_path: str | None = None,
+def outbox_upsert(spark: SparkSession, root: str, outbox_path: str | None = None, as_of: str | None = None,
                   alert_as_of: str | None = None, cc_as_of: str | None = None) -> DataFrame:
-    """Merge the price, inventory and contact-center messages of one run into the outbox."""
+    """Merge the price, inventory and contact-center messages of one run into the outbox.
+
+    ``as_of`` sets one run time for all three reports; otherwise each report
+    uses ``alert_as_of`` / ``cc_as_of`` or its own default run time.
+    """
+    alert_as_of = alert_as_of or as_of
+    cc_as_of = cc_as_of or as_of
     price_params = {"as_of": alert_as_of} if alert_as_of else {}
     cc_params = {"as_of": cc_as_of} if cc_as_of else {}
     price = PriceAlert.at(spark, root, **price_params)

@@ -126,17 +126,26 @@ class VersionPair:
     previous: int
 
 
-def resolve_pair(baselines: DataFrame, table_name: str) -> VersionPair:
-    """Bring one table's baseline (a single small row) back as literals.
+def resolve_pairs(baselines: DataFrame, table_names: list[str]) -> dict[str, VersionPair]:
+    """Bring the baselines of some tables (one small row each) back as literals, in one job.
 
-    Raises :class:`InsufficientHistory` when the table has no baseline.
+    Raises :class:`InsufficientHistory` when a table has no baseline.
     """
-    rows = (baselines.where(F.col("table_name") == table_name)
-            .select("current_version", "previous_version").take(2))
-    if not rows or rows[0]["previous_version"] is None or rows[0]["current_version"] is None:
-        raise InsufficientHistory(
-            f"table {table_name!r} has fewer than two qualifying commits; no baseline to compare")
-    return VersionPair(table_name, int(rows[0]["current_version"]), int(rows[0]["previous_version"]))
+    rows = {r["table_name"]: r for r in baselines.where(F.col("table_name").isin(*table_names))
+            .select("table_name", "current_version", "previous_version").collect()}
+    pairs = {}
+    for name in table_names:
+        row = rows.get(name)
+        if row is None or row["previous_version"] is None or row["current_version"] is None:
+            raise InsufficientHistory(
+                f"table {name!r} has fewer than two qualifying commits; no baseline to compare")
+        pairs[name] = VersionPair(name, int(row["current_version"]), int(row["previous_version"]))
+    return pairs
+
+
+def resolve_pair(baselines: DataFrame, table_name: str) -> VersionPair:
+    """One table's baseline as literals (see :func:`resolve_pairs`)."""
+    return resolve_pairs(baselines, [table_name])[table_name]
 
 
 def snapshot_at_version(history: DataFrame, version: int) -> DataFrame:
