@@ -23,8 +23,9 @@ PAIR_KEYS = ["current_version", "previous_version"]
 def merge_pairs(commits: DataFrame, table_name: str = "product", operation: str = "MERGE") -> DataFrame:
     """Each merge with the immediately older merge of the same table (ties by version)."""
     w = Window.partitionBy("table_name").orderBy("committed_at", "version")
+    # One row per commit: paired in a single task, without a shuffle.
     merges = commits.where((F.col("table_name") == table_name) & (F.col("operation") == operation)) \
-        .select("table_name", "version", "committed_at").distinct()
+        .select("table_name", "version", "committed_at").coalesce(1).distinct()
     return merges.select(F.col("version").alias("current_version"),
                          F.lag("version").over(w).alias("previous_version")) \
         .where(F.col("previous_version").isNotNull())

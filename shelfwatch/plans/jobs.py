@@ -96,6 +96,7 @@ def cc_report_job(spark: SparkSession, root: str, out_dir: str | None = None, **
     out_dir = out_dir or default_out_dir(spark, root)
     report = ContactCenterReport.at(spark, root, **params)
     folder = run_folder(out_dir, "cc", report.config.as_of, hourly=True)
+    report.use("sums", _materialize(report.sums(), f"{folder}/_sums"))
     board = _materialize(report.leaderboard_with_total(), f"{folder}/leaderboard")
     agents = _materialize(report.agents_with_totals(), f"{folder}/teams")
     outbox = report.outbox(board, agents)
