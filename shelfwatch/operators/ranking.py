@@ -14,17 +14,22 @@ SALES_COLUMNS = ["line_id", "order_no", "order_date", "brand", "vendor", "mpn",
 
 
 def trailing_sales(sales: DataFrame, as_of: str | datetime, days: int = 30,
-                   order_type: str = "Sale") -> DataFrame:
+                   order_type: str = "Sale", columns: list[str] | None = None) -> DataFrame:
     """Lines of one order type dated on or after ``date(as_of) - days``; no upper bound.
 
     The filters are literals, so they reach the Parquet scan.  A line that
     arrived twice carries the same values both times, so removing exact
     copies counts it once; keyed on whole rows the deduplication is a hash
-    aggregate with map-side combining.
+    aggregate with map-side combining.  ``columns`` narrows the result (it
+    must include ``line_id``) so that only those columns are shuffled.
     """
     start = F.date_sub(F.to_date(ts_lit(as_of)), int(days))
     kept = sales.where((F.col("order_type") == F.lit(order_type)) & (F.col("order_date") >= start))
-    return kept.select(*SALES_COLUMNS).distinct()
+    return kept.select(*(columns or SALES_COLUMNS)).distinct()
+
+
+BRAND_LINE_COLUMNS = ["line_id", "brand", "gross_revenue"]
+VENDOR_LINE_COLUMNS = ["line_id", "vendor", "gross_revenue"]
 
 
 def revenue_by_brand_name(trailing: DataFrame, brands: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
-from ..operators.ranking import (revenue_by_brand_name as _revenue_by_brand_name,
+from ..operators.ranking import (BRAND_LINE_COLUMNS, VENDOR_LINE_COLUMNS,
+                                 revenue_by_brand_name as _revenue_by_brand_name,
                                  revenue_by_vendor_name as _revenue_by_vendor_name,
                                  top_by_revenue, trailing_sales as _trailing_sales, unmapped_names)
 from ..operators.scope import DEFAULT_DOMAIN, domain_parts as _domain_parts
@@ -92,13 +93,14 @@ def trailing_sales(spark: SparkSession, root: str, as_of: str = defaults.ALERT_A
 def revenue_by_brand_name(spark: SparkSession, root: str, as_of: str = defaults.ALERT_AS_OF, days: int = 30,
                           order_type: str = "Sale") -> DataFrame:
     t = Tables(spark, root)
-    return _revenue_by_brand_name(_trailing_sales(t.sales, as_of, days, order_type), t.brands)
+    return _revenue_by_brand_name(_trailing_sales(t.sales, as_of, days, order_type, BRAND_LINE_COLUMNS), t.brands)
 
 
 def revenue_by_vendor_name(spark: SparkSession, root: str, as_of: str = defaults.ALERT_AS_OF, days: int = 30,
                            order_type: str = "Sale") -> DataFrame:
     t = Tables(spark, root)
-    return _revenue_by_vendor_name(_trailing_sales(t.sales, as_of, days, order_type), t.vendors)
+    return _revenue_by_vendor_name(_trailing_sales(t.sales, as_of, days, order_type, VENDOR_LINE_COLUMNS),
+                                   t.vendors)
 
 
 def top_brands_by_revenue(spark: SparkSession, root: str, n: int = 20, order_type: str = "Sale",
@@ -123,7 +125,7 @@ def approx_top_brands_by_revenue(spark: SparkSession, root: str, n: int = 20, or
     estimate is within floating-point rounding of the exact revenue.
     """
     t = Tables(spark, root)
-    trailing = _trailing_sales(t.sales, as_of, days, order_type)
+    trailing = _trailing_sales(t.sales, as_of, days, order_type, BRAND_LINE_COLUMNS)
     per_name = trailing.groupBy("brand").agg(F.sum(F.col("gross_revenue").cast("double")).alias("gross"))
     ids = t.brands.select("manufacturer_id", F.col("manufacturer").alias("_name"))
     named = per_name.join(ids, per_name["brand"] == ids["_name"], "left").select("manufacturer_id", "brand", "gross")
@@ -134,7 +136,8 @@ def approx_top_brands_by_revenue(spark: SparkSession, root: str, n: int = 20, or
 def unmapped_sales_names(spark: SparkSession, root: str, as_of: str = defaults.ALERT_AS_OF, days: int = 30,
                          order_type: str = "Sale") -> DataFrame:
     t = Tables(spark, root)
-    return unmapped_names(_trailing_sales(t.sales, as_of, days, order_type), t.brands, t.vendors)
+    lines = _trailing_sales(t.sales, as_of, days, order_type, ["line_id", "brand", "vendor", "gross_revenue"])
+    return unmapped_names(lines, t.brands, t.vendors)
 
 
 def promo_entities(spark: SparkSession, root: str) -> DataFrame:

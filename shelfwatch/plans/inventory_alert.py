@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from ..functions.text import pct_text, plain_text
 from ..operators import catalog as cat
 from ..operators.diff import INVENTORY_METRICS, snapshot_diff, stock_marks
-from ..operators.ranking import (flag_top, revenue_by_brand_name, revenue_by_vendor_name,
-                                 top_by_revenue, trailing_sales)
+from ..operators.ranking import (BRAND_LINE_COLUMNS, VENDOR_LINE_COLUMNS, flag_top, revenue_by_brand_name,
+                                 revenue_by_vendor_name, top_by_revenue, trailing_sales)
 from ..operators.scope import DEFAULT_DOMAIN, domain_parts, scope_to_domain
 from ..operators.summaries import (RATE_MARKS, alert_order, any_change, any_rate_at_least,
                                    average_changes, change_rates)
@@ -158,19 +158,18 @@ class InventoryAlert(PlanSteps):
         return scope_to_domain(self.diff, parts, self.config.domain)
 
     # -- labels -----------------------------------------------------------
-    @plan_step
-    def trailing(self) -> DataFrame:
-        c = self.config
-        return trailing_sales(self.t.sales, c.as_of, c.days, c.order_type)
-
     @plan_step
     def top_brands(self) -> DataFrame:
-        return top_by_revenue(revenue_by_brand_name(self.trailing(), self.t.brands),
+        c = self.config
+        lines = trailing_sales(self.t.sales, c.as_of, c.days, c.order_type, BRAND_LINE_COLUMNS)
+        return top_by_revenue(revenue_by_brand_name(lines, self.t.brands),
                               "manufacturer_id", "brand", self.config.top_n)
 
     @plan_step
     def top_vendors(self) -> DataFrame:
-        return top_by_revenue(revenue_by_vendor_name(self.trailing(), self.t.vendors),
+        c = self.config
+        lines = trailing_sales(self.t.sales, c.as_of, c.days, c.order_type, VENDOR_LINE_COLUMNS)
+        return top_by_revenue(revenue_by_vendor_name(lines, self.t.vendors),
                               "vendor_id", "vendor", self.config.top_n)
 
     # -- summaries --------------------------------------------------------
