@@ -31,6 +31,11 @@ def pct_text(value: Column | str) -> Column:
                       F.lit(""))
 
 
+def pct_value(text: Column | str) -> Column:
+    """Percent text (``'12.50%'``) back to its number; text that is not a number reads NULL."""
+    return F.btrim(_col(text), F.lit("%")).try_cast("double")
+
+
 def plain_text(value: Column | str) -> Column:
     """Any value as text, NULL as ''."""
     return F.coalesce(_col(value).cast("string"), F.lit(""))

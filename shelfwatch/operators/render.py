@@ -77,6 +77,11 @@ def join_sections(sections: DataFrame, group_cols: list[str], style: str, intro:
                       F.concat(F.lit(prefix), joined, F.lit(suffix)).alias("body"))
 
 
+def relabel(df: DataFrame, labels: dict[str, str], drop: list[str] | None = None) -> DataFrame:
+    """Apply display headers to a sheet and drop helper columns."""
+    return df.drop(*(drop or [])).withColumnsRenamed(labels)
+
+
 def string_array(values) -> Column:
     """A sorted literal ``array<string>`` (empty when no values)."""
     return F.array(*[F.lit(v) for v in sorted(values)]).cast("array<string>")

@@ -50,6 +50,12 @@ def slug(name: str) -> str:
     return re.sub(r"[^0-9A-Za-z]+", "_", name).strip("_").lower()
 
 
+def register_views(frames: dict[str, DataFrame]) -> None:
+    """Publish named intermediates as session views, so SQL users can query them by name."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+
+
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Overwrite ``path`` with ``df`` (text formats get a header row)."""
     writer = df.write.mode("overwrite")

@@ -64,3 +64,19 @@ def test_totals_equal_the_sum_of_their_rows(spark):
         members = [r for r in rows if r["agent_no"] != "Total" and (r["period"], r["site_region"], r["group_team"]) == key]
         assert total["orders"] == sum(r["orders"] or 0 for r in members)
         assert total["gross_revenue"] == sum(r["gross_revenue"] for r in members)
+
+
+def test_version_partitioned_snapshots_are_pruned(spark, scratch):
+    import os
+    from shelfwatch.sources.tables import SCHEMAS, Tables, table_path
+    src = data_dir("sf0.001")
+    root = scratch + "/tables"
+    os.makedirs(root)
+    for name in SCHEMAS:
+        if name != "product_versions":
+            os.symlink(table_path(src, name), table_path(root, name))
+    Tables(spark, src).products.write.partitionBy("version").parquet(table_path(root, "product_versions"))
+    plan = physical_plan(price_alert.price_changes(spark, root))
+    assert "PartitionFilters: [isnotnull(version" in plan and "(version#" in plan
+    expected = price_alert.price_changes(spark, src).count()
+    assert price_alert.price_changes(spark, root).count() == expected

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.numeric import exact_ratio, pct_change, change_mark, ratio_if_positive
-from shelfwatch.functions.text import pct_text, promo_text, report_stamp, html_escape
+from shelfwatch.functions.text import html_escape, pct_text, pct_value, promo_text, report_stamp
+from shelfwatch.operators.render import relabel
+from shelfwatch.sources.sinks import register_views
 from shelfwatch.operators import catalog as cat
 from shelfwatch.operators import kpi
 from shelfwatch.operators.diff import PRICE_METRICS, snapshot_diff
@@ -251,3 +253,23 @@ def test_text_forms(spark):
 def test_report_stamp():
     assert report_stamp("2024-01-30 03:59:59", hourly=True) == "01-29-2024 23:00:00"
     assert report_stamp("2026-03-20 08:00:00") == "03-20-2026 04:00:00"
+
+
+def test_percent_text_round_trip(spark):
+    df = spark.createDataFrame([(12.5,), (-3.0,), (0.004,)], "v double")
+    back = df.select(pct_value(pct_text("v")).alias("b")).collect()
+    assert [r["b"] for r in back] == [12.5, -3.0, 0.0]
+    assert spark.createDataFrame([("n/a",)], "s string").select(pct_value("s")).first()[0] is None
+
+
+def test_team_filter_and_relabel(spark):
+    df = spark.createDataFrame([("T1", 1), ("T2", 2)], "team_no string, n long")
+    assert kpi.for_team(df, "T1").count() == 1
+    assert kpi.for_team(df, None).count() == 2
+    assert kpi.for_team(df.drop("team_no"), "T1").count() == 2
+    assert relabel(df, {"n": "Orders"}, drop=["team_no"]).columns == ["Orders"]
+
+
+def test_views_are_queryable_by_name(spark):
+    register_views({"tiny_sheet": spark.createDataFrame([(1,), (2,)], "x long")})
+    assert spark.sql("SELECT sum(x) FROM tiny_sheet").first()[0] == 3
