@@ -29,7 +29,7 @@ from ..operators.scope import DEFAULT_DOMAIN, domain_parts, scope_to_domain
 from ..operators.summaries import (RATE_MARKS, alert_order, any_change, any_rate_at_least,
                                    average_changes, change_rates)
 from ..sources.tables import Tables
-from ..sources.versions import (GAP_OPERATIONS, VersionPair, baseline_by_gap, newest_version,
+from ..sources.versions import (GAP_OPERATIONS, NEWEST, VersionPair, baseline_by_gap, newest_version,
                                 resolve_pairs, snapshot_at_version)
 from . import defaults
 from .common import PlanSteps, plan_step
@@ -98,7 +98,7 @@ class InventoryAlert(PlanSteps):
         return baseline_by_gap(self.t.commits, ops, c.commit_cap, c.gap_s)
 
     @cached_property
-    def _resolved(self) -> tuple[VersionPair, VersionPair]:
+    def _resolved(self) -> tuple[VersionPair, VersionPair, int | None]:
         c = self.config
         given = {}
         if c.product_current is not None and c.product_previous is not None:
@@ -107,8 +107,10 @@ class InventoryAlert(PlanSteps):
             given["shipping"] = VersionPair("shipping", c.shipping_current, c.shipping_previous)
         missing = [name for name in ("product", "shipping") if name not in given]
         if missing:
-            given.update(resolve_pairs(self.baselines(), missing))
-        return given["product"], given["shipping"]
+            given.update(resolve_pairs(self.baselines(), missing, newest_of=self.t.products))
+        else:
+            given[NEWEST] = VersionPair(NEWEST, newest_version(self.t.products), None)
+        return given["product"], given["shipping"], given[NEWEST].current
 
     @property
     def product_versions(self) -> VersionPair:
@@ -120,7 +122,8 @@ class InventoryAlert(PlanSteps):
 
     @cached_property
     def live(self) -> DataFrame:
-        return snapshot_at_version(self.t.products, newest_version(self.t.products))
+        """The newest version of the product table, every row (sellable or not)."""
+        return snapshot_at_version(self.t.products, self._resolved[2])
 
     # -- diff -------------------------------------------------------------
     def sellable(self, version: int) -> DataFrame:

@@ -31,7 +31,7 @@ from ..operators.scope import DEFAULT_DOMAIN, domain_parts, scope_to_domain
 from ..operators.summaries import (alert_order, any_mean_above, average_changes,
                                    both_shares_above, increase_counts, with_shares)
 from ..sources.tables import Tables
-from ..sources.versions import (VersionPair, baseline_by_lookback, newest_version, resolve_pair,
+from ..sources.versions import (NEWEST, VersionPair, baseline_by_lookback, newest_version, resolve_pairs,
                                 snapshot_at_version)
 from . import defaults
 from .common import PlanSteps, plan_step
@@ -85,16 +85,22 @@ class PriceAlert(PlanSteps):
         return baseline_by_lookback(self.t.commits, c.operation, c.commit_cap, c.lookback_s, c.settle_s)
 
     @cached_property
-    def versions(self) -> VersionPair:
+    def _resolved(self) -> dict[str, VersionPair]:
+        """Baseline and newest snapshot version, brought back together in one small job."""
         c = self.config
         if c.current_version is not None and c.previous_version is not None:
-            return VersionPair("product", c.current_version, c.previous_version)
-        return resolve_pair(self.baselines(), "product")
+            return {"product": VersionPair("product", c.current_version, c.previous_version),
+                    NEWEST: VersionPair(NEWEST, newest_version(self.t.products), None)}
+        return resolve_pairs(self.baselines(), ["product"], newest_of=self.t.products)
+
+    @property
+    def versions(self) -> VersionPair:
+        return self._resolved["product"]
 
     @cached_property
     def live(self) -> DataFrame:
         """The newest version of the product table, every row (sellable or not)."""
-        return snapshot_at_version(self.t.products, newest_version(self.t.products))
+        return snapshot_at_version(self.t.products, self._resolved[NEWEST].current)
 
     # -- diff -------------------------------------------------------------
     def sellable(self, version: int) -> DataFrame:

@@ -126,13 +126,24 @@ class VersionPair:
     previous: int
 
 
-def resolve_pairs(baselines: DataFrame, table_names: list[str]) -> dict[str, VersionPair]:
+NEWEST = "__newest__"
+
+
+def resolve_pairs(baselines: DataFrame, table_names: list[str],
+                  newest_of: DataFrame | None = None) -> dict[str, VersionPair]:
     """Bring the baselines of some tables (one small row each) back as literals, in one job.
 
-    Raises :class:`InsufficientHistory` when a table has no baseline.
+    With ``newest_of`` (a snapshot table) the same job also returns its newest
+    version, under the key ``NEWEST`` (as ``current``).  Raises
+    :class:`InsufficientHistory` when a table has no baseline.
     """
-    rows = {r["table_name"]: r for r in baselines.where(F.col("table_name").isin(*table_names))
-            .select("table_name", "current_version", "previous_version").collect()}
+    wanted = baselines.where(F.col("table_name").isin(*table_names)) \
+        .select("table_name", "current_version", "previous_version")
+    if newest_of is not None:
+        wanted = wanted.unionByName(newest_of.agg(
+            F.lit(NEWEST).alias("table_name"), F.max("version").alias("current_version"),
+            F.lit(None).cast("bigint").alias("previous_version")))
+    rows = {r["table_name"]: r for r in wanted.collect()}
     pairs = {}
     for name in table_names:
         row = rows.get(name)
@@ -140,6 +151,9 @@ def resolve_pairs(baselines: DataFrame, table_names: list[str]) -> dict[str, Ver
             raise InsufficientHistory(
                 f"table {name!r} has fewer than two qualifying commits; no baseline to compare")
         pairs[name] = VersionPair(name, int(row["current_version"]), int(row["previous_version"]))
+    if newest_of is not None:
+        v = rows.get(NEWEST)["current_version"] if rows.get(NEWEST) else None
+        pairs[NEWEST] = VersionPair(NEWEST, None if v is None else int(v), None)
     return pairs
 
 
@@ -149,7 +163,9 @@ def resolve_pair(baselines: DataFrame, table_name: str) -> VersionPair:
 
 
 def snapshot_at_version(history: DataFrame, version: int) -> DataFrame:
-    """All rows of one version of a snapshot table (a literal filter, so it prunes)."""
+    """All rows of one version of a snapshot table (a literal filter, so it prunes); none for ``None``."""
+    if version is None:
+        return history.where(F.lit(False))
     return history.where(F.col("version") == F.lit(int(version)))
 
 
