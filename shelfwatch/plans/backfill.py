@@ -38,6 +38,7 @@ def _sellable_versions(products: DataFrame) -> DataFrame:
 
 def brand_share_history(t: Tables, domain: str = DEFAULT_DOMAIN, count_above: float = 5.0,
                         alert_above: float = 4.99) -> DataFrame:
+    """Brand rise shares of every consecutive merge pair, all pairs diffed in one plan."""
     pairs = merge_pairs(t.commits)
     sellable = _sellable_versions(t.products)
     cur = sellable.join(pairs.select("current_version", "previous_version"),

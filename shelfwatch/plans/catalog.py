@@ -32,14 +32,17 @@ def _current(t: Tables, table_name: str, operation: str) -> int:
 
 def recent_commits(spark: SparkSession, root: str, operation: str = ver.DEFAULT_OPERATION,
                    n: int = 20) -> DataFrame:
+    """The newest n commits of one operation per table, ranked from 0."""
     return ver.recent_commits(Tables(spark, root).commits, operation, n)
 
 
 def baseline_by_lookback(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Current version and the version about a day older, per table."""
     return ver.baseline_by_lookback(Tables(spark, root).commits, **params)
 
 
 def baseline_by_gap(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Current version and the previous load (skipping one under an hour older), per table."""
     return ver.baseline_by_gap(Tables(spark, root).commits, **params)
 
 
@@ -51,6 +54,7 @@ def snapshot_at_version(spark: SparkSession, root: str, version: int | None = No
 
 
 def sellable_snapshot(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """The sellable rows of one product version with the twelve compared columns."""
     return cat.sellable(snapshot_at_version(spark, root, version))
 
 
@@ -67,37 +71,44 @@ def live_catalog(t: Tables) -> DataFrame:
 
 
 def catalog_size_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct part numbers per brand in the live catalog, sellable or not."""
     t = Tables(spark, root)
     return cat.catalog_size_by_brand(live_catalog(t), t.brands)
 
 
 def catalog_size_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct part numbers per current vendor in the live catalog, sellable or not."""
     t = Tables(spark, root)
     return cat.catalog_size_by_vendor(live_catalog(t), t.vendors)
 
 
 def approx_catalog_size_by_brand(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct part numbers per brand in the live catalog."""
     return cat.approx_catalog_size(live_catalog(Tables(spark, root)), "manufacturer_id", rsd)
 
 
 def domain_parts(spark: SparkSession, root: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """Brand and part-number pairs sold on one shop, through the fitment bridge."""
     t = Tables(spark, root)
     return _domain_parts(t.fitments, t.vehicle_domains, domain)
 
 
 def trailing_sales(spark: SparkSession, root: str, as_of: str = defaults.ALERT_AS_OF, days: int = 30,
                    order_type: str = "Sale") -> DataFrame:
+    """Sales lines of one order type dated on or after the run date minus ``days``."""
     return _trailing_sales(Tables(spark, root).sales, as_of, days, order_type)
 
 
 def revenue_by_brand_name(spark: SparkSession, root: str, as_of: str = defaults.ALERT_AS_OF, days: int = 30,
                           order_type: str = "Sale") -> DataFrame:
+    """Trailing revenue per brand name, mapped to brand ids by exact name."""
     t = Tables(spark, root)
     return _revenue_by_brand_name(_trailing_sales(t.sales, as_of, days, order_type, BRAND_LINE_COLUMNS), t.brands)
 
 
 def revenue_by_vendor_name(spark: SparkSession, root: str, as_of: str = defaults.ALERT_AS_OF, days: int = 30,
                            order_type: str = "Sale") -> DataFrame:
+    """Trailing revenue per vendor sales name, mapped to vendor ids."""
     t = Tables(spark, root)
     return _revenue_by_vendor_name(_trailing_sales(t.sales, as_of, days, order_type, VENDOR_LINE_COLUMNS),
                                    t.vendors)
@@ -105,12 +116,14 @@ def revenue_by_vendor_name(spark: SparkSession, root: str, as_of: str = defaults
 
 def top_brands_by_revenue(spark: SparkSession, root: str, n: int = 20, order_type: str = "Sale",
                           as_of: str = defaults.ALERT_AS_OF, days: int = 30) -> DataFrame:
+    """The n brand names with the highest trailing revenue, ranked."""
     revenue = revenue_by_brand_name(spark, root, as_of, days, order_type)
     return top_by_revenue(revenue, "manufacturer_id", "brand", n)
 
 
 def top_vendors_by_revenue(spark: SparkSession, root: str, n: int = 20, order_type: str = "Sale",
                            as_of: str = defaults.ALERT_AS_OF, days: int = 30) -> DataFrame:
+    """The n vendor sales names with the highest trailing revenue, ranked."""
     revenue = revenue_by_vendor_name(spark, root, as_of, days, order_type)
     return top_by_revenue(revenue, "vendor_id", "vendor", n)
 
@@ -135,21 +148,25 @@ def approx_top_brands_by_revenue(spark: SparkSession, root: str, n: int = 20, or
 
 def unmapped_sales_names(spark: SparkSession, root: str, as_of: str = defaults.ALERT_AS_OF, days: int = 30,
                          order_type: str = "Sale") -> DataFrame:
+    """Brand and vendor names in trailing sales that match no catalog entity."""
     t = Tables(spark, root)
     lines = _trailing_sales(t.sales, as_of, days, order_type, ["line_id", "brand", "vendor", "gross_revenue"])
     return unmapped_names(lines, t.brands, t.vendors)
 
 
 def promo_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Each promotion with the brand and current vendor of its live product."""
     t = Tables(spark, root)
     return cat.promo_entities(t.promotions, live_catalog(t), t.brands, t.vendors)
 
 
 def brand_last_promo_end(spark: SparkSession, root: str) -> DataFrame:
+    """Latest promotion end per brand, future ends included."""
     return cat.last_promo_end(promo_entities(spark, root), "manufacturer_id", "brand") \
         .select("manufacturer_id", "brand", "last_promo_end")
 
 
 def vendor_last_promo_end(spark: SparkSession, root: str) -> DataFrame:
+    """Latest promotion end per current vendor, future ends included."""
     return cat.last_promo_end(promo_entities(spark, root), "today_vendor_id", "vendor_name") \
         .select("today_vendor_id", "vendor_name", "last_promo_end")

@@ -20,6 +20,7 @@ from ..sources.tables import Tables
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
+    """Orders, lines, revenue, returns and brands sold per order month, each line once."""
     lines = sales.select("line_id", "order_no", "order_date", "brand", "gross_revenue", "order_type").distinct()
     return lines.groupBy(F.trunc("order_date", "month").alias("period")).agg(
         F.count_distinct(F.when(F.col("order_type") == "Sale", F.col("order_no"))).alias("sales_orders"),
@@ -31,6 +32,7 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
 
 
 def monthly_activity(activity: DataFrame) -> DataFrame:
+    """Contact-center orders, interactions and revenue per event month, each activity once."""
     rows = activity.select("activity_id", "ts", "orders", "interactions", "gross_revenue").distinct()
     return rows.groupBy(F.trunc(F.to_date("ts"), "month").alias("period")).agg(
         F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("cc_orders"),
@@ -50,6 +52,7 @@ def month_end_stock(commits: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sales_metrics_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """One row per month: sales, contact-center KPIs, their order share and month-end stock."""
     t = Tables(spark, root)
     sales, cc = monthly_sales(t.sales), monthly_activity(t.activity)
     stock = month_end_stock(t.commits, t.products)

@@ -274,52 +274,65 @@ def products_with_shipping(spark: SparkSession, root: str, **params) -> DataFram
 
 
 def inventory_changes(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Matched sellable products with shipping: changes and marks for stock, cost, price and zone shipping, plus stock-out and restock marks."""
     return InventoryAlert.at(spark, root, **params).diff
 
 
 def domain_inventory_changes(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Inventory changes of parts sold on the shop, identical rows collapsed."""
     return InventoryAlert.at(spark, root, **params).scoped()
 
 
 def stock_transitions(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Diff rows that went out of stock or came back in stock."""
     return InventoryAlert.at(spark, root, **params).stock_transitions()
 
 
 def inventory_brand_rates(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Per shop and brand: matched part numbers and the six change rates; top-100 label and catalog size."""
     return InventoryAlert.at(spark, root, **params).brand_rates()
 
 
 def inventory_brand_alerts(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Brands where any of the six change rates reaches 5%."""
     return InventoryAlert.at(spark, root, **params).brand_alerts()
 
 
 def inventory_vendor_rates(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Per shop and current vendor: matched part numbers and the six change rates."""
     return InventoryAlert.at(spark, root, **params).vendor_rates()
 
 
 def inventory_vendor_alerts(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Vendors where any of the six change rates reaches 5%."""
     return InventoryAlert.at(spark, root, **params).vendor_alerts()
 
 
 def inventory_brand_detail(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Changed parts of alerted brands from the whole diff, one row per distinct listing."""
     return InventoryAlert.at(spark, root, **params).brand_detail()
 
 
 def inventory_vendor_detail(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Changed parts of alerted vendors from the whole diff, one row per distinct listing."""
     return InventoryAlert.at(spark, root, **params).vendor_detail()
 
 
 def inventory_brand_averages(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Unrounded mean stock, cost, price and shipping changes per alerted brand."""
     return InventoryAlert.at(spark, root, **params).brand_averages()
 
 
 def inventory_vendor_averages(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Unrounded mean stock, cost, price and shipping changes per alerted vendor."""
     return InventoryAlert.at(spark, root, **params).vendor_averages()
 
 
 def inventory_brand_sheet(spark: SparkSession, root: str, **params) -> DataFrame:
+    """The brand alert table as text, rates as fixed two-decimal percentages."""
     return InventoryAlert.at(spark, root, **params).brand_sheet()
 
 
 def inventory_vendor_sheet(spark: SparkSession, root: str, **params) -> DataFrame:
+    """The vendor alert table as text, rates as fixed two-decimal percentages."""
     return InventoryAlert.at(spark, root, **params).vendor_sheet()

@@ -278,38 +278,47 @@ def domain_price_changes(spark: SparkSession, root: str, **params) -> DataFrame:
 
 
 def price_brand_shares(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Per shop and brand: distinct part numbers, rows rising over 5% in cost and in price, and their shares; top-20 label and last promotion end."""
     return PriceAlert.at(spark, root, **params).brand_shares()
 
 
 def price_brand_alerts(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Brands whose cost share and price share both exceed 4.99%."""
     return PriceAlert.at(spark, root, **params).brand_alerts()
 
 
 def price_vendor_shares(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Per shop and current vendor: rows rising over 5% in cost and in price as shares of the vendor's whole live catalog."""
     return PriceAlert.at(spark, root, **params).vendor_shares()
 
 
 def price_vendor_alerts(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Vendors whose cost share and price share both exceed 4.99%."""
     return PriceAlert.at(spark, root, **params).vendor_alerts()
 
 
 def price_brand_detail(spark: SparkSession, root: str, **params) -> DataFrame:
+    """In-stock parts of every in-shop brand whose cost or price rose over 4.99%, from the whole diff, one row per distinct listing."""
     return PriceAlert.at(spark, root, **params).brand_detail()
 
 
 def price_vendor_detail(spark: SparkSession, root: str, **params) -> DataFrame:
+    """In-stock parts of alerted vendors whose cost or price rose over 4.99%, from the whole diff."""
     return PriceAlert.at(spark, root, **params).vendor_detail()
 
 
 def price_brand_averages(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Unrounded mean cost and price change per in-shop brand over the whole diff, kept when either exceeds 4.99%."""
     return PriceAlert.at(spark, root, **params).brand_averages()
 
 
 def price_vendor_averages(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Unrounded mean cost and price change per alerted vendor over the whole diff, kept when either exceeds 4.99%."""
     return PriceAlert.at(spark, root, **params).vendor_averages()
 
 
 def category_price_alerts(spark: SparkSession, root: str, **params) -> DataFrame:
+    """The brand rise shares regrouped by product category, every category listed with an alert flag."""
     return PriceAlert.at(spark, root, **params).category_alerts()
 
 
