@@ -175,3 +175,50 @@ def test_approximate_top_brands_are_within_bounds(spark):
         if g < g_n - 0.01 * total:
             assert key not in picked
     assert all(abs(r["est_gross"] - by_key[(r["manufacturer_id"], r["brand"])]) <= 0.01 * total for r in est)
+
+
+def test_report_gate_counts_the_alert_sets(spark):
+    from shelfwatch.plans.inventory_alert import InventoryAlert
+    root = data_dir("odd")
+    gate = {r["report"]: r for r in messages.report_gate(spark, root).collect()}
+    price, inv = PriceAlert.at(spark, root), InventoryAlert.at(spark, root)
+    assert (gate["price"]["brand_rows"], gate["price"]["vendor_rows"]) == (
+        price.brand_alerts().count(), price.vendor_alerts().count())
+    assert (gate["inventory"]["brand_rows"], gate["inventory"]["vendor_rows"]) == (
+        inv.brand_alerts().count(), inv.vendor_alerts().count())
+    assert all(r["send"] == (r["brand_rows"] + r["vendor_rows"] > 0) for r in gate.values())
+
+
+def test_alert_html_tables_hold_one_row_per_alert(spark):
+    root = data_dir("odd")
+    tables = {(r["report"], r["section"]): r for r in messages.alert_html_tables(spark, root).collect()}
+    assert set(tables) == {("price", "brand"), ("price", "vendor"), ("inventory", "brand"), ("inventory", "vendor")}
+    for row in tables.values():
+        assert row["html"].count("<tr>") == row["rows"] + 1
+
+
+def test_sheet_export_manifest_matches_the_sheets(spark, scratch):
+    root = data_dir("odd")
+    manifest = {r["sheet"]: r["rows"] for r in jobs.report_sheet_export(spark, root, folder=scratch).collect()}
+    sheets = PriceAlert.at(spark, root).sheets()
+    assert manifest == {name: df.count() for name, df in sheets.items()}
+
+
+def test_outbox_query_is_idempotent(spark, scratch):
+    root = data_dir("sf0.001")
+    once = sorted(map(tuple, jobs.outbox_upsert(spark, root, outbox_path=scratch + "/ob").collect()), key=repr)
+    twice = sorted(map(tuple, jobs.outbox_upsert(spark, root, outbox_path=scratch + "/ob").collect()), key=repr)
+    assert once == twice
+    assert {(r[0], r[1]) for r in once} >= {("cc", "US"), ("cc", "EU"), ("cc", "UA")}
+
+
+def test_cc_job_counts_match_the_tables(spark, scratch):
+    root = data_dir("odd")
+    counts = {(r["audience"], r["period"], r["section"]): r["rows"]
+              for r in jobs.cc_report_job(spark, root, out_dir=scratch).collect()}
+    report = ContactCenterReport.at(spark, root)
+    board = report.leaderboard_with_total().collect()
+    agents = report.agents_with_totals().collect()
+    for (audience, period, section), rows in counts.items():
+        source = board if section == "leaderboard" else agents
+        assert rows == sum(1 for r in source if r["site_region"] == audience and r["period"] == period)
