@@ -80,3 +80,25 @@ def test_version_partitioned_snapshots_are_pruned(spark, scratch):
     assert "PartitionFilters: [isnotnull(version" in plan and "(version#" in plan
     expected = price_alert.price_changes(spark, src).count()
     assert price_alert.price_changes(spark, root).count() == expected
+
+
+def _is_sorted(keys):
+    return all(a <= b for a, b in zip(keys, keys[1:]))
+
+
+def test_agent_listing_order(spark):
+    rows = contact_center.cc_agents(spark, data_dir("sf0.001")).collect()
+    keys = [(r["period"], r["team_name"] is None, r["team_name"] or "", -float(r["gross_revenue"])) for r in rows]
+    assert _is_sorted(keys)
+
+
+def test_leaderboard_order(spark):
+    rows = contact_center.cc_leaderboard(spark, data_dir("sf0.001")).collect()
+    assert _is_sorted([(r["period"], -float(r["gross_revenue"])) for r in rows])
+
+
+def test_alert_sheets_put_top_sellers_first(spark):
+    rows = inventory_alert.inventory_vendor_alerts(spark, data_dir("sf0.001")).collect()
+    assert _is_sorted([(r["top_flag"] != "Yes", r["today_vendor_id"]) for r in rows])
+    detail = price_alert.price_brand_detail(spark, data_dir("sf0.001")).collect()
+    assert _is_sorted([(r["top_flag"] != "Yes", r["manufacturer_id"]) for r in detail])
