@@ -1,7 +1,6 @@
 """Sinks, messages, jobs and the streaming job: round trips, gating and reruns."""
 
 import os
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
