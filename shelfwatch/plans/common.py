@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import functools
 
+# Secondary sort keys of part-level sheets.  They make the order total and let
+# the range partitioner of the final sort split one brand's rows over many
+# tasks, so a brand holding a large share of the parts is not sorted in one.
+DETAIL_TIEBREAK = ["today_vendor_id", "mpn", "current_cost", "current_price"]
+
 
 def plan_step(fn):
     """Build a report's named intermediate once per plan object.

@@ -32,7 +32,7 @@ from ..sources.tables import Tables
 from ..sources.versions import (GAP_OPERATIONS, NEWEST, VersionPair, baseline_by_gap, newest_version,
                                 resolve_pairs, snapshot_at_version)
 from . import defaults
-from .common import PlanSteps, plan_step
+from .common import DETAIL_TIEBREAK, PlanSteps, plan_step
 
 INVENTORY_CHANGES_COLUMNS = [
     "id", "manufacturer_id", "brand", "mpn", "ptype_id", "ptype_group_id", "group_name",
@@ -211,7 +211,7 @@ class InventoryAlert(PlanSteps):
         flagged = flag_top(rows, "manufacturer_id", self.top_brands(), "manufacturer_id")
         cols = ["manufacturer_id", "top_flag", "brand", "mpn", "ptype_id", "ptype_group_id", "group_name",
                 "today_vendor_id", "vendor_name", *DETAIL_VALUES]
-        return alert_order(flagged.select(*cols).distinct(), "manufacturer_id")
+        return alert_order(flagged.select(*cols).distinct(), "manufacturer_id", *DETAIL_TIEBREAK)
 
     def vendor_detail(self) -> DataFrame:
         ids = self.vendor_alerts().select("today_vendor_id")
@@ -219,7 +219,7 @@ class InventoryAlert(PlanSteps):
         flagged = flag_top(rows, "today_vendor_id", self.top_vendors(), "vendor_id")
         cols = ["today_vendor_id", "top_flag", "vendor_name", "manufacturer_id", "brand", "mpn", "ptype_id",
                 "ptype_group_id", "group_name", *DETAIL_VALUES]
-        return alert_order(flagged.select(*cols).distinct(), "manufacturer_id", "today_vendor_id")
+        return alert_order(flagged.select(*cols).distinct(), "manufacturer_id", *DETAIL_TIEBREAK)
 
     def brand_averages(self) -> DataFrame:
         ids = self.brand_alerts().select("manufacturer_id")

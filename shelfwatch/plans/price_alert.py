@@ -34,7 +34,7 @@ from ..sources.tables import Tables
 from ..sources.versions import (NEWEST, VersionPair, baseline_by_lookback, newest_version, resolve_pairs,
                                 snapshot_at_version)
 from . import defaults
-from .common import PlanSteps, plan_step
+from .common import DETAIL_TIEBREAK, PlanSteps, plan_step
 
 PRICE_CHANGES_COLUMNS = [
     "id", "manufacturer_id", "brand", "mpn", "ptype_id", "ptype_group_id", "group_name",
@@ -193,7 +193,7 @@ class PriceAlert(PlanSteps):
         flagged = flag_top(rows, "manufacturer_id", self.top_brands(), "manufacturer_id")
         cols = ["manufacturer_id", "top_flag", "brand", *DETAIL_TAIL, "today_vendor_id", "vendor_name",
                 *DETAIL_VALUES]
-        return alert_order(flagged.select(*cols).distinct(), "manufacturer_id")
+        return alert_order(flagged.select(*cols).distinct(), "manufacturer_id", *DETAIL_TIEBREAK)
 
     def brand_averages(self) -> DataFrame:
         rows = self.diff.join(self._in_shop_brands(), on="manufacturer_id", how="left_semi")
@@ -232,7 +232,7 @@ class PriceAlert(PlanSteps):
         flagged = flag_top(rows, "today_vendor_id", self.top_vendors(), "vendor_id")
         cols = ["today_vendor_id", "top_flag", "vendor_name", "manufacturer_id", "brand", *DETAIL_TAIL,
                 *DETAIL_VALUES]
-        return alert_order(flagged.select(*cols).distinct(), "manufacturer_id", "today_vendor_id")
+        return alert_order(flagged.select(*cols).distinct(), "manufacturer_id", *DETAIL_TIEBREAK)
 
     def vendor_averages(self) -> DataFrame:
         rows = self.diff.join(self._alerted_vendors(), on="today_vendor_id", how="left_semi")
