@@ -50,6 +50,11 @@ def html_escape(value: Column | str) -> Column:
     return out
 
 
+def cell_text(value: Column | str) -> Column:
+    """A value as escaped HTML cell text, NULL as ''."""
+    return html_escape(plain_text(value))
+
+
 def promo_text(end: Column | str) -> Column:
     """Promotion end as ``yyyy-MM-dd``; ``-`` for NULL or the no-end sentinel."""
     e = _col(end)

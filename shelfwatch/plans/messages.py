@@ -10,17 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import (highlight_above, highlight_top, html_escape, pct_text, plain_text,
-                              promo_text, report_stamp)
+from ..functions.text import (cell_text, highlight_above, highlight_top, html_escape, pct_text, promo_text,
+                              report_stamp)
 from ..operators.render import STRIPED_STYLE, html_tables, join_sections, string_array
 from .inventory_alert import RATE_COLUMNS, InventoryAlert
 from .price_alert import PriceAlert
 
 
-def esc(c):
-    return html_escape(plain_text(c))
-
-
 def _flag_key(id_col: str):
     return F.struct(F.when(F.col("top_flag") == "Yes", F.lit(0)).otherwise(F.lit(1)), F.col(id_col))
 
@@ -32,9 +28,9 @@ def price_alert_table(alerts: DataFrame, entity: str, above: float = 4.99) -> Da
     labels = ["Domain", f"Top 20 {noun}", f"{noun} ID", f"{noun} Name", "Total MPNs", "Cost up >5%",
               "Cost up >5% (%)", "Price up >5%", "Price up >5% (%)", "End Last Promo"]
     cells = [
-        esc("domain"), highlight_top(esc("top_flag")), esc(id_col), esc(name_col), esc("total_mpn"),
-        esc("cost_up_count"), highlight_above(html_escape(pct_text("cost_up_share")), F.col("cost_up_share"), above),
-        esc("price_up_count"),
+        cell_text("domain"), highlight_top(cell_text("top_flag")), cell_text(id_col), cell_text(name_col), cell_text("total_mpn"),
+        cell_text("cost_up_count"), highlight_above(html_escape(pct_text("cost_up_share")), F.col("cost_up_share"), above),
+        cell_text("price_up_count"),
         highlight_above(html_escape(pct_text("price_up_share")), F.col("price_up_share"), above),
         html_escape(promo_text("last_promo_end")),
     ]
@@ -48,8 +44,8 @@ def inventory_alert_table(alerts: DataFrame, entity: str, above: float = 4.99) -
     labels = ["Domain", f"Top 100 {noun}", "ID", f"{noun} Name", "Total MPNs", "MPNs matched",
               "In stock change", "Out of stock change", "Cost changed", "Price changed",
               "Ship cost changed", "Ship price changed"]
-    cells = [esc("domain"), highlight_top(esc("top_flag")), esc(id_col), esc(name_col), esc("total_mpn"),
-             esc("mpn_changed")]
+    cells = [cell_text("domain"), highlight_top(cell_text("top_flag")), cell_text(id_col), cell_text(name_col), cell_text("total_mpn"),
+             cell_text("mpn_changed")]
     cells += [highlight_above(html_escape(pct_text(r)), F.col(r), above) for r in RATE_COLUMNS]
     return html_tables(alerts, [], _flag_key(id_col), cells, labels)
 
