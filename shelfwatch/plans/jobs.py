@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import parse_ts, ts_lit
 from ..operators import kpi
+from ..sources.tables import literal_frame
 from ..sources.sinks import (read_dataset, sheet_path, source_key, upsert_outbox, work_dir, write_dataset,
                              write_sheets)
 from .contact_center import ContactCenterReport
@@ -105,7 +106,8 @@ def cc_report_job(spark: SparkSession, root: str, out_dir: str | None = None, **
               .withColumn("section", F.lit("leaderboard"))
               .unionByName(agents.groupBy("site_region", "period").agg(F.count(F.lit(1)).alias("rows"))
                            .withColumn("section", F.lit("teams"))))
-    grid = spark.createDataFrame(
+    grid = literal_frame(
+        spark,
         [(a, p, s, i) for i, (a, p, s) in enumerate(
             (a, p, s) for a in report.config.regions for p in kpi.PERIODS for s in ("leaderboard", "teams"))],
         "site_region string, period string, section string, _order int")

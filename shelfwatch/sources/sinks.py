@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from .tables import literal_frame
+
 OUTBOX_SCHEMA = (
     "subject string, to_list array<string>, cc_list array<string>, attachment_name string, "
     "body string, as_of timestamp, report string, audience string, run string"
@@ -102,7 +104,7 @@ def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(OUTBOX_SCHEMA).parquet(path).select(*OUTBOX_COLUMNS)
     except AnalysisException:
-        return spark.createDataFrame([], OUTBOX_SCHEMA).select(*OUTBOX_COLUMNS)
+        return literal_frame(spark, [], OUTBOX_SCHEMA).select(*OUTBOX_COLUMNS)
 
 
 def upsert_outbox(messages: DataFrame, path: str) -> DataFrame:

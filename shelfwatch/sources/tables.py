@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Column layout of each input table, as Spark DDL.
 SCHEMAS: dict[str, str] = {
@@ -48,6 +49,18 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small fixed table (a parameter grid) built from literals inside the SQL engine.
+
+    ``schema`` is Spark DDL such as ``"period string, site_region string"``.
+    """
+    fields = [part.strip().split(" ", 1) for part in schema.split(",")]
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
