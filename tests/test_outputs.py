@@ -221,3 +221,11 @@ def test_cc_job_counts_match_the_tables(spark, scratch):
     for (audience, period, section), rows in counts.items():
         source = board if section == "leaderboard" else agents
         assert rows == sum(1 for r in source if r["site_region"] == audience and r["period"] == period)
+
+
+def test_command_line_runs_a_job(spark, scratch, capsys):
+    from shelfwatch.__main__ import JOBS
+    assert set(JOBS) == {"price-alert", "inventory-alert", "cc-report"}
+    manifest = JOBS["cc-report"](spark, data_dir("sf0.001"), out_dir=scratch)
+    assert manifest.count() == 18
+    assert os.path.isdir(os.path.join(scratch, "outbox"))
