@@ -58,8 +58,8 @@ def cell_text(value: Column | str) -> Column:
 def promo_text(end: Column | str) -> Column:
     """Promotion end as ``yyyy-MM-dd``; ``-`` for NULL or the no-end sentinel."""
     e = _col(end)
-    return F.when(e.isNull() | (e == F.lit(PROMO_END_SENTINEL).cast("timestamp")), F.lit("-")
-                  ).otherwise(F.date_format(e, "yyyy-MM-dd"))
+    return F.when(e.isNull() | (e == ts_lit(PROMO_END_SENTINEL)), F.lit("-")
+                  ).otherwise(F.date_format(utc_date(e), "yyyy-MM-dd"))
 
 
 def highlight_above(text: Column, value: Column, above: float = 4.99) -> Column:
@@ -88,8 +88,13 @@ def ts_text(value: str | datetime) -> str:
 
 
 def ts_lit(value: str | datetime) -> Column:
-    """A UTC timestamp literal (parsed in the session zone, which reports pin to UTC)."""
-    return F.lit(ts_text(value)).cast("timestamp")
+    """A timestamp literal for a UTC wall-clock time, whatever the session time zone."""
+    return F.lit(ts_text(value) + "Z").cast("timestamp")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
 def report_stamp(as_of: str | datetime, hourly: bool = False) -> str:

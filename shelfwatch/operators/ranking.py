@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import ts_lit
+from ..functions.text import parse_ts
 
 SALES_COLUMNS = ["line_id", "order_no", "order_date", "brand", "vendor", "mpn", "gross_revenue",
                  "order_type", "loaded_at"]
@@ -23,7 +23,7 @@ def trailing_sales(sales: DataFrame, as_of: str | datetime, days: int = 30,
     aggregate with map-side combining.  ``columns`` narrows the result (it
     must include ``line_id``) so that only those columns are shuffled.
     """
-    start = F.date_sub(F.to_date(ts_lit(as_of)), int(days))
+    start = F.lit((parse_ts(as_of).date() - timedelta(days=int(days))).isoformat()).cast("date")
     kept = sales.where((F.col("order_type") == F.lit(order_type)) & (F.col("order_date") >= start))
     return kept.select(*(columns or SALES_COLUMNS)).distinct()
 

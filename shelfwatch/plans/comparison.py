@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import share_pct
+from ..functions.text import utc_date
 from ..sources.tables import Tables
 
 
@@ -34,7 +35,7 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
 def monthly_activity(activity: DataFrame) -> DataFrame:
     """Contact-center orders, interactions and revenue per event month, each activity once."""
     rows = activity.select("activity_id", "ts", "orders", "interactions", "gross_revenue").distinct()
-    return rows.groupBy(F.trunc(F.to_date("ts"), "month").alias("period")).agg(
+    return rows.groupBy(F.trunc(utc_date("ts"), "month").alias("period")).agg(
         F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("cc_orders"),
         F.coalesce(F.sum("interactions"), F.lit(0)).cast("long").alias("cc_interactions"),
         F.coalesce(F.sum("gross_revenue"), F.lit(0)).cast("decimal(28,2)").alias("cc_gross"))
@@ -43,7 +44,7 @@ def monthly_activity(activity: DataFrame) -> DataFrame:
 def month_end_stock(commits: DataFrame, products: DataFrame) -> DataFrame:
     """Units on hand and sellable products of the last product version committed in each month."""
     last = (commits.where(F.col("table_name") == "product").coalesce(1)
-            .groupBy(F.trunc(F.to_date("committed_at"), "month").alias("period"))
+            .groupBy(F.trunc(utc_date("committed_at"), "month").alias("period"))
             .agg(F.max_by("version", F.struct("committed_at", "version")).alias("month_end_version")))
     stock = products.groupBy("version").agg(
         F.coalesce(F.sum("total_quantity"), F.lit(0)).cast("long").alias("units_on_hand"),

@@ -115,8 +115,8 @@ def upsert_outbox(messages: DataFrame, path: str) -> DataFrame:
     other key is untouched, and running the same merge again changes nothing.
     ``messages`` carries the outbox columns, ``as_of`` included.
     """
-    rows = messages.select(*OUTBOX_COLUMNS).withColumn(
-        "run", F.date_format(F.col("as_of"), "yyyyMMdd'T'HHmmss"))
+    # The run key is the run time in epoch seconds, independent of the session time zone.
+    rows = messages.select(*OUTBOX_COLUMNS).withColumn("run", F.unix_seconds(F.col("as_of")).cast("string"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report", "audience", "run").parquet(path))
     return read_outbox(messages.sparkSession, path)

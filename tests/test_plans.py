@@ -102,3 +102,35 @@ def test_alert_sheets_put_top_sellers_first(spark):
     assert _is_sorted([(r["top_flag"] != "Yes", r["today_vendor_id"]) for r in rows])
     detail = price_alert.price_brand_detail(spark, data_dir("sf0.001")).collect()
     assert _is_sorted([(r["top_flag"] != "Yes", r["manufacturer_id"]) for r in detail])
+
+
+@pytest.mark.parametrize("name, query", [
+    ("cc_agents", contact_center.cc_agents),
+    ("cc_leaderboard_with_total", contact_center.cc_leaderboard_with_total),
+    ("price_brand_shares", price_alert.price_brand_shares),
+    ("inventory_vendor_rates", inventory_alert.inventory_vendor_rates),
+])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name, query):
+    root = data_dir("odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(map(tuple, query(spark, root).collect()), key=repr))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_promotion_dates_are_utc_dates(spark):
+    from datetime import datetime
+    from shelfwatch.functions.text import promo_text, ts_lit
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        row = spark.range(1).select(promo_text(ts_lit("2025-10-20 20:00:00")).alias("d"),
+                                    promo_text(ts_lit("1970-01-01 00:00:02")).alias("s")).first()
+        assert (row["d"], row["s"]) == ("2025-10-20", "-")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
