@@ -10,9 +10,6 @@ probes the long ones by binary search (DivideSkip).
 from __future__ import annotations
 
 import heapq
-import math
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +22,28 @@ from .common import components, join_group_facts, marked_shared, only_shared, sa
 from .shingles import mixed, shingle_sets
 
 
-def least_overlap(a: int, b: int, percent: int) -> int:
-    """Shared shingles that sets of sizes ``a`` and ``b`` need: 100 * shared >= percent * (a + b - shared)."""
-    return -(-percent * (a + b) // (100 + percent))
+def occurring(lists: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Members whose overlap with a set reaches what the two sizes need.
+
+    ``lists`` has the ascending members of each shingle of the set, ``sizes`` all members' set sizes.
+    A member that lacks too few shingles to fail must be in one of the shortest lists, which are merged;
+    it is then looked up in the long ones for as long as it can still reach the overlap.
+    """
+    need = -(-percent * len(lists) // 100)
+    lists = sorted(lists, key=len)
+    short, long = lists[:len(lists) - need + 1], lists[len(lists) - need + 1:]
+    merged = np.fromiter(heapq.merge(*(x.tolist() for x in short)), np.int64)
+    members, total = np.unique(merged, return_counts=True)
+    # 100 * shared >= percent * (a + b - shared)
+    wanted = -(-percent * (len(lists) + sizes[members]) // (100 + percent))
+    for left, probed in zip(range(len(long), 0, -1), long, strict=True):
+        able = total + left >= wanted
+        if not able.all():
+            members, total, wanted = members[able], total[able], wanted[able]
+        if not len(members):
+            break
+        total = total + (probed[np.minimum(np.searchsorted(probed, members), len(probed) - 1)] == members)
+    return members[total >= wanted]
 
 
 def first_part(n: np.ndarray, percent: int) -> np.ndarray:
@@ -38,89 +54,33 @@ def first_part(n: np.ndarray, percent: int) -> np.ndarray:
     return n + (-percent * n) // 100 + np.maximum(1, -(-n // 5))
 
 
-def occurring(query: list[int], lists: dict[int, list[int]], sizes: list[int], percent: int) -> list[int]:
-    """Members whose overlap with ``query`` reaches what the two sizes need.
+def block_links(sets: list[np.ndarray], percent: int, known: list[int] | None = None) -> list[tuple[int, int]]:
+    """Links that connect all members of a block that its links connect at all.
 
-    ``lists`` has the ascending member numbers of each shingle, ``sizes`` the members' set sizes.
-    """
-    found = sorted((lists[t] for t in query if t in lists), key=len)
-    need = -(-percent * len(query) // 100)
-    if len(found) < need:
-        return []
-    aside = min(need - 1, int(need / (0.1 * math.log2(len(found[-1]) + 1) + 1)))
-    short, long = found[:len(found) - aside], found[len(found) - aside:]
-    out, last, count = [], -1, 0
-
-    def settle() -> None:
-        if last >= 0 and count >= need - aside:
-            total, wanted = count, least_overlap(len(query), sizes[last], percent)
-            for left, members in zip(range(len(long), 0, -1), long, strict=True):
-                if total >= wanted or total + left < wanted:
-                    break
-                at = bisect_left(members, last)
-                total += at < len(members) and members[at] == last
-            if total >= wanted:
-                out.append(last)
-
-    for member in heapq.merge(*short):
-        if member == last:
-            count += 1
-        else:
-            settle()
-            last, count = member, 1
-    settle()
-    return out
-
-
-class Groups:
-    """Disjoint sets of the members of one block."""
-
-    def __init__(self, n: int) -> None:
-        self.up = list(range(n))
-
-    def root(self, i: int) -> int:
-        while self.up[i] != i:
-            self.up[i] = i = self.up[self.up[i]]
-        return i
-
-
-def block_links(sets: list[list[int]], percent: int, known: list[int] | None = None) -> list[tuple[int, int]]:
-    """Links that connect all members of a block that links connect at all.
-
-    Each member first looks for earlier ones that found no partner themselves.  Then the members
-    outside the largest group look for partners in other groups; ``known`` gives groups found before.
+    Every member outside the largest group so far searches the whole block, so a link between two
+    groups is found from one side at least; links inside a group add nothing.  ``known`` gives
+    groups found before.
     """
-    groups, sizes, links = Groups(len(sets)), [len(s) for s in sets], []
-
-    def join(a: int, b: int) -> None:
-        if (x := groups.root(a)) != (y := groups.root(b)):
-            groups.up[x] = y
-            links.append((a, b))
-
-    if known is None:
-        lists: dict[int, list[int]] = defaultdict(list)
-        for i, s in enumerate(sets):
-            matches = occurring(s, lists, sizes, percent)
-            for m in matches:
-                join(i, m)
-            if not matches:
-                for t in s:
-                    lists[t].append(i)
-    else:
-        first: dict[int, int] = {}
-        for i, k in enumerate(known):
-            groups.up[i] = first.setdefault(k, i)
-    roots = [groups.root(i) for i in range(len(sets))]
-    if len(set(roots)) > 1:
-        largest = max(set(roots), key=roots.count) if len(roots) < 5000 else np.bincount(roots).argmax()
-        lists = defaultdict(list)
-        for i, s in enumerate(sets):
-            if roots[i] != largest:
-                for t in s:
-                    lists[t].append(i)
-        for i, s in enumerate(sets):
-            for m in occurring(s, lists, sizes, percent):
-                join(i, m)
+    sizes = np.array([len(s) for s in sets])
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    member = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingle, kind="stable")
+    lists = np.split(member[order], np.cumsum(np.bincount(shingle))[:-1])
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    names = {k: i for i, k in reversed(list(enumerate(known or [])))}
+    group = np.array([names[k] for k in known]) if known else np.arange(len(sets))
+    count = np.bincount(group, minlength=len(sets))
+    links, waiting = [], np.ones(len(sets), bool)
+    while len(left := np.flatnonzero(waiting & (group != count.argmax()))):
+        i = int(left[0])
+        waiting[i] = False
+        matches = occurring([lists[t] for t in shingle[starts[i]:starts[i + 1]]], sizes, percent)
+        for other in np.unique(group[matches]):
+            if other != group[i]:
+                links.append((i, int(matches[group[matches] == other][0])))
+                count[group[i]] += count[other]
+                count[other] = 0
+                group[group == other] = group[i]
     return links
 
 
@@ -205,7 +165,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", width: int = 5, p
         block = block.sort_values("doc")
         known = block["component"].tolist() if "component" in block else None
         docs = block["doc"].to_numpy()
-        links = block_links([s.tolist() for s in block["shingles"]], percent, known)
+        links = block_links(list(block["shingles"]), percent, known)
         return pd.DataFrame([(docs[a], docs[b]) for a, b in links], columns=["a", "b"], dtype="int64")
 
     content = sets.select("doc", "shingles")
