@@ -75,16 +75,14 @@ def highlight_top(flag: Column) -> Column:
 
 
 def parse_ts(value: str | datetime) -> datetime:
-    """A naive UTC datetime from ``'yyyy-MM-dd HH:mm[:ss]'`` text or a datetime."""
-    if isinstance(value, datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(timezone.utc).replace(tzinfo=None)
-        return value
-    return datetime.fromisoformat(str(value).replace("T", " ").rstrip("Z"))
+    """A naive UTC datetime from ``'yyyy-MM-dd HH:mm[:ss]'`` text or a datetime; an offset is converted."""
+    if not isinstance(value, datetime):
+        value = datetime.fromisoformat(str(value))
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
 
 
 def ts_text(value: str | datetime) -> str:
-    return parse_ts(value).strftime("%Y-%m-%d %H:%M:%S")
+    return parse_ts(value).isoformat(sep=" ")
 
 
 def ts_lit(value: str | datetime) -> Column:

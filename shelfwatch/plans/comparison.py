@@ -46,7 +46,9 @@ def month_end_stock(commits: DataFrame, products: DataFrame) -> DataFrame:
     last = (commits.where(F.col("table_name") == "product").coalesce(1)
             .groupBy(F.trunc(utc_date("committed_at"), "month").alias("period"))
             .agg(F.max_by("version", F.struct("committed_at", "version")).alias("month_end_version")))
-    stock = products.groupBy("version").agg(
+    # At most one version a month is read and summed.
+    wanted = F.broadcast(last.select(F.col("month_end_version").alias("version")).distinct())
+    stock = products.join(wanted, on="version", how="left_semi").groupBy("version").agg(
         F.coalesce(F.sum("total_quantity"), F.lit(0)).cast("long").alias("units_on_hand"),
         F.count_if(F.col("forsale").isNotNull() & (F.col("forsale") != "no")).alias("sellable_products"))
     return last.join(stock, last["month_end_version"] == stock["version"], "left").drop("version")

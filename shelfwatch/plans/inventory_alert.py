@@ -29,8 +29,8 @@ from ..operators.scope import DEFAULT_DOMAIN, domain_parts, scope_to_domain
 from ..operators.summaries import (RATE_MARKS, alert_order, any_change, any_rate_at_least,
                                    average_changes, change_rates)
 from ..sources.tables import Tables
-from ..sources.versions import (GAP_OPERATIONS, NEWEST, VersionPair, baseline_by_gap, newest_version,
-                                resolve_pairs, snapshot_at_version)
+from ..sources.versions import (GAP_OPERATIONS, VersionPair, baseline_by_gap, newest_version, snapshot_at_version,
+                                versions_or_baseline)
 from . import defaults
 from .common import DETAIL_TIEBREAK, PlanSteps, plan_step
 
@@ -98,32 +98,18 @@ class InventoryAlert(PlanSteps):
         return baseline_by_gap(self.t.commits, ops, c.commit_cap, c.gap_s)
 
     @cached_property
-    def _resolved(self) -> tuple[VersionPair, VersionPair, int | None]:
-        c = self.config
-        given = {}
-        if c.product_current is not None and c.product_previous is not None:
-            given["product"] = VersionPair("product", c.product_current, c.product_previous)
-        if c.shipping_current is not None and c.shipping_previous is not None:
-            given["shipping"] = VersionPair("shipping", c.shipping_current, c.shipping_previous)
-        missing = [name for name in ("product", "shipping") if name not in given]
-        if missing:
-            given.update(resolve_pairs(self.baselines(), missing, newest_of=self.t.products))
-        else:
-            given[NEWEST] = VersionPair(NEWEST, newest_version(self.t.products), None)
-        return given["product"], given["shipping"], given[NEWEST].current
-
-    @property
     def product_versions(self) -> VersionPair:
-        return self._resolved[0]
+        """The compared versions; what the parameters leave open comes from the baseline."""
+        return versions_or_baseline("product", self.config.product_current, self.config.product_previous, self.baselines)
 
-    @property
+    @cached_property
     def shipping_versions(self) -> VersionPair:
-        return self._resolved[1]
+        return versions_or_baseline("shipping", self.config.shipping_current, self.config.shipping_previous, self.baselines)
 
     @cached_property
     def live(self) -> DataFrame:
         """The newest version of the product table, every row (sellable or not)."""
-        return snapshot_at_version(self.t.products, self._resolved[2])
+        return snapshot_at_version(self.t.products, newest_version(self.t.products))
 
     # -- diff -------------------------------------------------------------
     def sellable(self, version: int) -> DataFrame:
@@ -204,10 +190,17 @@ class InventoryAlert(PlanSteps):
         return alert_order(self.vendor_rates().where(any_rate_at_least(self.config.alert_at_least)),
                            "today_vendor_id")
 
-    # -- drill-downs --------------------------------------------------------
+    def category_rates(self) -> DataFrame:
+        """Every product category on the shop, alerting or not; a missing category is one of them."""
+        rates = change_rates(self.scoped(), ["domain", "ptype_group_id", "group_name"])
+        return rates.select("domain", "ptype_group_id", "group_name", "mpn_changed", *RATE_COLUMNS,
+                            F.coalesce(any_rate_at_least(self.config.alert_at_least), F.lit(False)).alias("alerted")) \
+            .orderBy(F.col("ptype_group_id").asc_nulls_last())
+
+    # -- drill-downs: the alerted ids are one per brand or vendor and do not grow with the data --
     def brand_detail(self) -> DataFrame:
         ids = self.brand_alerts().select("manufacturer_id")
-        rows = self.diff.where(any_change(INVENTORY_METRICS)).join(ids, on="manufacturer_id", how="left_semi")
+        rows = self.diff.where(any_change(INVENTORY_METRICS)).join(F.broadcast(ids), on="manufacturer_id", how="left_semi")
         flagged = flag_top(rows, "manufacturer_id", self.top_brands(), "manufacturer_id")
         cols = ["manufacturer_id", "top_flag", "brand", "mpn", "ptype_id", "ptype_group_id", "group_name",
                 "today_vendor_id", "vendor_name", *DETAIL_VALUES]
@@ -215,7 +208,7 @@ class InventoryAlert(PlanSteps):
 
     def vendor_detail(self) -> DataFrame:
         ids = self.vendor_alerts().select("today_vendor_id")
-        rows = self.diff.where(any_change(INVENTORY_METRICS)).join(ids, on="today_vendor_id", how="left_semi")
+        rows = self.diff.where(any_change(INVENTORY_METRICS)).join(F.broadcast(ids), on="today_vendor_id", how="left_semi")
         flagged = flag_top(rows, "today_vendor_id", self.top_vendors(), "vendor_id")
         cols = ["today_vendor_id", "top_flag", "vendor_name", "manufacturer_id", "brand", "mpn", "ptype_id",
                 "ptype_group_id", "group_name", *DETAIL_VALUES]
@@ -223,16 +216,14 @@ class InventoryAlert(PlanSteps):
 
     def brand_averages(self) -> DataFrame:
         ids = self.brand_alerts().select("manufacturer_id")
-        rows = self.diff.join(ids, on="manufacturer_id", how="left_semi")
-        means = average_changes(rows, ["manufacturer_id", "brand"], INVENTORY_METRICS)
+        means = average_changes(self.diff, ["manufacturer_id", "brand"], INVENTORY_METRICS).join(ids, on="manufacturer_id", how="left_semi")
         flagged = flag_top(means, "manufacturer_id", self.top_brands(), "manufacturer_id")
         return alert_order(flagged.select("manufacturer_id", "top_flag", "brand",
                                           *[f"avg_{m.pct}" for m in INVENTORY_METRICS]), "manufacturer_id")
 
     def vendor_averages(self) -> DataFrame:
         ids = self.vendor_alerts().select("today_vendor_id")
-        rows = self.diff.join(ids, on="today_vendor_id", how="left_semi")
-        means = average_changes(rows, ["today_vendor_id", "vendor_name"], INVENTORY_METRICS)
+        means = average_changes(self.diff, ["today_vendor_id", "vendor_name"], INVENTORY_METRICS).join(ids, on="today_vendor_id", how="left_semi")
         flagged = flag_top(means, "today_vendor_id", self.top_vendors(), "vendor_id")
         return alert_order(flagged.select("today_vendor_id", "top_flag", "vendor_name",
                                           *[f"avg_{m.pct}" for m in INVENTORY_METRICS]), "today_vendor_id")
@@ -298,6 +289,11 @@ def inventory_brand_alerts(spark: SparkSession, root: str, **params) -> DataFram
     return InventoryAlert.at(spark, root, **params).brand_alerts()
 
 
+def inventory_category_rates(spark: SparkSession, root: str, **params) -> DataFrame:
+    """The six change rates of every product category on the shop."""
+    return InventoryAlert.at(spark, root, **params).category_rates()
+
+
 def inventory_vendor_rates(spark: SparkSession, root: str, **params) -> DataFrame:
     """Per shop and current vendor: matched part numbers and the six change rates."""
     return InventoryAlert.at(spark, root, **params).vendor_rates()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.text import parse_ts, ts_lit
 from ..operators import kpi
 from ..sources.tables import literal_frame
-from ..sources.sinks import (read_dataset, sheet_path, source_key, upsert_outbox, work_dir, write_dataset,
+from ..sources.sinks import (read_dataset, replace_message, sheet_path, source_key, upsert_outbox, work_dir, write_dataset,
                              write_sheets)
 from .contact_center import ContactCenterReport
 from .inventory_alert import InventoryAlert
@@ -69,7 +69,7 @@ def price_alert_job(spark: SparkSession, root: str, out_dir: str | None = None,
     folder = run_folder(out_dir, "price", plan.config.as_of)
     manifest = _run_alert(plan, folder, "price", fmt)
     message = price_message(plan, plan.brand_alerts(), plan.vendor_alerts())
-    upsert_outbox(message.withColumn("as_of", ts_lit(plan.config.as_of)), f"{out_dir}/outbox")
+    replace_message(message, f"{out_dir}/outbox", "price", ts_lit(plan.config.as_of))
     return manifest.select("sheet", "rows", F.lit(v.current).cast("long").alias("current_version"),
                            F.lit(v.previous).cast("long").alias("previous_version"))
 
@@ -83,7 +83,7 @@ def inventory_alert_job(spark: SparkSession, root: str, out_dir: str | None = No
     folder = run_folder(out_dir, "inventory", plan.config.as_of)
     manifest = _run_alert(plan, folder, "inventory", fmt)
     message = inventory_message(plan, plan.brand_alerts(), plan.vendor_alerts())
-    upsert_outbox(message.withColumn("as_of", ts_lit(plan.config.as_of)), f"{out_dir}/outbox")
+    replace_message(message, f"{out_dir}/outbox", "inventory", ts_lit(plan.config.as_of))
     return manifest.select(
         "sheet", "rows",
         F.lit(p.current).cast("long").alias("product_current_version"),
@@ -101,7 +101,9 @@ def cc_report_job(spark: SparkSession, root: str, out_dir: str | None = None, **
     board = _materialize(report.leaderboard_with_total(), f"{folder}/leaderboard")
     agents = _materialize(report.agents_with_totals(), f"{folder}/teams")
     outbox = report.outbox(board, agents)
-    upsert_outbox(outbox.withColumn("as_of", ts_lit(report.config.as_of)), f"{out_dir}/outbox")
+    # One message per region and clock hour: a later run in the hour replaces it.
+    hour = parse_ts(report.config.as_of).replace(minute=0, second=0, microsecond=0)
+    upsert_outbox(outbox.withColumn("as_of", ts_lit(hour)), f"{out_dir}/outbox")
     counts = (board.groupBy("site_region", "period").agg(F.count(F.lit(1)).alias("rows"))
               .withColumn("section", F.lit("leaderboard"))
               .unionByName(agents.groupBy("site_region", "period").agg(F.count(F.lit(1)).alias("rows"))

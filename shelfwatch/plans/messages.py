@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import (cell_text, highlight_above, highlight_top, html_escape, pct_text, promo_text,
                               report_stamp)
-from ..operators.render import STRIPED_STYLE, html_tables, join_sections, string_array
+from ..operators.render import ALERT_STYLE, html_tables, join_sections, string_array
 from .inventory_alert import RATE_COLUMNS, InventoryAlert
 from .price_alert import PriceAlert
 
@@ -25,8 +25,8 @@ def price_alert_table(alerts: DataFrame, entity: str, above: float = 4.99) -> Da
     """One HTML table of price alerts (``entity`` is ``'brand'`` or ``'vendor'``)."""
     id_col, name_col = ("manufacturer_id", "brand") if entity == "brand" else ("today_vendor_id", "vendor_name")
     noun = "Brand" if entity == "brand" else "Vendor"
-    labels = ["Domain", f"Top 20 {noun}", f"{noun} ID", f"{noun} Name", "Total MPNs", "Cost up >5%",
-              "Cost up >5% (%)", "Price up >5%", "Price up >5% (%)", "End Last Promo"]
+    labels = ["Shop", "Top seller", f"{noun} no.", noun, "Parts in catalog", "Parts with higher cost",
+              "Share with higher cost", "Parts with higher price", "Share with higher price", "Promotion ends"]
     cells = [
         cell_text("domain"), highlight_top(cell_text("top_flag")), cell_text(id_col), cell_text(name_col), cell_text("total_mpn"),
         cell_text("cost_up_count"), highlight_above(html_escape(pct_text("cost_up_share")), F.col("cost_up_share"), above),
@@ -41,9 +41,8 @@ def inventory_alert_table(alerts: DataFrame, entity: str, above: float = 4.99) -
     """One HTML table of inventory alerts, rates as percent text, highlighted over ``above``."""
     id_col, name_col = ("manufacturer_id", "brand") if entity == "brand" else ("today_vendor_id", "vendor_name")
     noun = "Brand" if entity == "brand" else "Vendor"
-    labels = ["Domain", f"Top 100 {noun}", "ID", f"{noun} Name", "Total MPNs", "MPNs matched",
-              "In stock change", "Out of stock change", "Cost changed", "Price changed",
-              "Ship cost changed", "Ship price changed"]
+    labels = ["Shop", "Top seller", f"{noun} no.", noun, "Parts in catalog", "Parts compared", "Restocked",
+              "Sold out", "New cost", "New price", "New shipping cost", "New shipping price"]
     cells = [cell_text("domain"), highlight_top(cell_text("top_flag")), cell_text(id_col), cell_text(name_col), cell_text("total_mpn"),
              cell_text("mpn_changed")]
     cells += [highlight_above(html_escape(pct_text(r)), F.col(r), above) for r in RATE_COLUMNS]
@@ -72,11 +71,11 @@ def price_message(plan: PriceAlert, brand_alerts: DataFrame | None = None,
     vendor_alerts = vendor_alerts if vendor_alerts is not None else plan.vendor_alerts()
     sections = _sections(price_alert_table(brand_alerts, "brand", c.alert_above),
                          price_alert_table(vendor_alerts, "vendor", c.alert_above),
-                         ("Changes by brand:", "Changes by vendor:"))
-    bodies = join_sections(sections, [], STRIPED_STYLE,
-                           "<p>Quantity of MPNs which have changed more than 5%:</p>",
-                           "<p>The attached sheets list the price and cost changes of every item that "
-                           "still has inventory on hand.</p><p>Thank you!</p>")
+                         ("Brands", "Vendors"))
+    bodies = join_sections(sections, [], ALERT_STYLE,
+                           "<p>These brands and vendors raised both cost and price on a notable part of their catalog. "
+                           "A part counts from a rise of over 5%.</p>",
+                           "<p>See the sheets of this report for the single parts in stock and for average changes.</p>")
     stamp = report_stamp(c.as_of)
     return _outbox_row(bodies, "price", f"Daily Price & Cost changes - {stamp}", c.recipients, (),
                        f"Price_Cost_Changes_{stamp}.xlsx")
@@ -90,11 +89,11 @@ def inventory_message(plan: InventoryAlert, brand_alerts: DataFrame | None = Non
     vendor_alerts = vendor_alerts if vendor_alerts is not None else plan.vendor_alerts()
     sections = _sections(inventory_alert_table(brand_alerts, "brand"),
                          inventory_alert_table(vendor_alerts, "vendor"),
-                         ("Changes by brand:", "Changes by vendor:"))
-    bodies = join_sections(sections, [], STRIPED_STYLE,
-                           "<p>Share of matched MPNs whose stock, cost, price or shipping changed:</p>",
-                           "<p>The attached sheets list every changed item of the alerted brands and "
-                           "vendors.</p><p>Thank you!</p>")
+                         ("Brands", "Vendors"))
+    bodies = join_sections(sections, [], ALERT_STYLE,
+                           "<p>Stock, cost, price or shipping moved for a notable share of these brands' and vendors' parts "
+                           "since the load before.</p>",
+                           "<p>See the sheets of this report for each part that changed.</p>")
     stamp = report_stamp(c.as_of)
     return _outbox_row(bodies, "inventory", f"UPDATE TOP Change on data in product database - {stamp}",
                        c.to, c.cc, f"Update_Top_brands_and_vendors_by_product_table_{stamp}.xlsx")
@@ -145,6 +144,6 @@ def alert_html_tables(spark: SparkSession, root: str, price_params: dict | None
     out = None
     for report, section, table in parts:
         framed = table.select(F.lit(report).alias("report"), F.lit(section).alias("section"), "rows",
-                              F.concat(F.lit(STRIPED_STYLE), F.col("table_html")).alias("html"))
+                              F.concat(F.lit(ALERT_STYLE), F.col("table_html")).alias("html"))
         out = framed if out is None else out.unionByName(framed)
     return out

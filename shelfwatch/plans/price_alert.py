@@ -31,8 +31,8 @@ from ..operators.scope import DEFAULT_DOMAIN, domain_parts, scope_to_domain
 from ..operators.summaries import (alert_order, any_mean_above, average_changes,
                                    both_shares_above, increase_counts, with_shares)
 from ..sources.tables import Tables
-from ..sources.versions import (NEWEST, VersionPair, baseline_by_lookback, newest_version, resolve_pairs,
-                                snapshot_at_version)
+from ..sources.versions import (VersionPair, baseline_by_lookback, newest_version, snapshot_at_version,
+                                versions_or_baseline)
 from . import defaults
 from .common import DETAIL_TIEBREAK, PlanSteps, plan_step
 
@@ -85,22 +85,14 @@ class PriceAlert(PlanSteps):
         return baseline_by_lookback(self.t.commits, c.operation, c.commit_cap, c.lookback_s, c.settle_s)
 
     @cached_property
-    def _resolved(self) -> dict[str, VersionPair]:
-        """Baseline and newest snapshot version, brought back together in one small job."""
-        c = self.config
-        if c.current_version is not None and c.previous_version is not None:
-            return {"product": VersionPair("product", c.current_version, c.previous_version),
-                    NEWEST: VersionPair(NEWEST, newest_version(self.t.products), None)}
-        return resolve_pairs(self.baselines(), ["product"], newest_of=self.t.products)
-
-    @property
     def versions(self) -> VersionPair:
-        return self._resolved["product"]
+        """The compared versions; what the parameters leave open comes from the baseline."""
+        return versions_or_baseline("product", self.config.current_version, self.config.previous_version, self.baselines)
 
     @cached_property
     def live(self) -> DataFrame:
         """The newest version of the product table, every row (sellable or not)."""
-        return snapshot_at_version(self.t.products, self._resolved[NEWEST].current)
+        return snapshot_at_version(self.t.products, newest_version(self.t.products))
 
     # -- diff -------------------------------------------------------------
     def sellable(self, version: int) -> DataFrame:
@@ -189,15 +181,16 @@ class PriceAlert(PlanSteps):
             .select("manufacturer_id").distinct()
 
     def brand_detail(self) -> DataFrame:
-        rows = self._listed().join(self._in_shop_brands(), on="manufacturer_id", how="left_semi")
+        # One id per brand, which does not grow with the data; so for vendors.
+        rows = self._listed().join(F.broadcast(self._in_shop_brands()), on="manufacturer_id", how="left_semi")
         flagged = flag_top(rows, "manufacturer_id", self.top_brands(), "manufacturer_id")
         cols = ["manufacturer_id", "top_flag", "brand", *DETAIL_TAIL, "today_vendor_id", "vendor_name",
                 *DETAIL_VALUES]
         return alert_order(flagged.select(*cols).distinct(), "manufacturer_id", *DETAIL_TIEBREAK)
 
     def brand_averages(self) -> DataFrame:
-        rows = self.diff.join(self._in_shop_brands(), on="manufacturer_id", how="left_semi")
-        means = average_changes(rows, ["manufacturer_id", "brand"], [COST, PRICE])
+        means = average_changes(self.diff, ["manufacturer_id", "brand"], [COST, PRICE]) \
+            .join(self._in_shop_brands(), on="manufacturer_id", how="left_semi")
         kept = means.where(any_mean_above([COST, PRICE], self.config.alert_above))
         flagged = flag_top(kept, "manufacturer_id", self.top_brands(), "manufacturer_id")
         return alert_order(flagged.select("manufacturer_id", "top_flag", "brand", "avg_cost_pct",
@@ -228,15 +221,15 @@ class PriceAlert(PlanSteps):
         return self.vendor_alerts().select("today_vendor_id")
 
     def vendor_detail(self) -> DataFrame:
-        rows = self._listed().join(self._alerted_vendors(), on="today_vendor_id", how="left_semi")
+        rows = self._listed().join(F.broadcast(self._alerted_vendors().distinct()), on="today_vendor_id", how="left_semi")
         flagged = flag_top(rows, "today_vendor_id", self.top_vendors(), "vendor_id")
         cols = ["today_vendor_id", "top_flag", "vendor_name", "manufacturer_id", "brand", *DETAIL_TAIL,
                 *DETAIL_VALUES]
         return alert_order(flagged.select(*cols).distinct(), "manufacturer_id", *DETAIL_TIEBREAK)
 
     def vendor_averages(self) -> DataFrame:
-        rows = self.diff.join(self._alerted_vendors(), on="today_vendor_id", how="left_semi")
-        means = average_changes(rows, ["today_vendor_id", "vendor_name"], [COST, PRICE])
+        means = average_changes(self.diff, ["today_vendor_id", "vendor_name"], [COST, PRICE]) \
+            .join(self._alerted_vendors(), on="today_vendor_id", how="left_semi")
         kept = means.where(any_mean_above([COST, PRICE], self.config.alert_above))
         flagged = flag_top(kept, "today_vendor_id", self.top_vendors(), "vendor_id")
         return alert_order(flagged.select("today_vendor_id", "top_flag", "vendor_name", "avg_cost_pct",

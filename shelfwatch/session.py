@@ -34,6 +34,6 @@ def build_session(master: str | None = None, app_name: str = "shelfwatch",
     spark = builder.getOrCreate()
     # Runtime SQL settings also apply to a session that already existed.
     for key, value in conf.items():
-        if key.startswith("spark.sql."):
+        if spark.conf.isModifiable(key):
             spark.conf.set(key, value)
     return spark

@@ -12,7 +12,7 @@ import os
 import re
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -24,6 +24,9 @@ OUTBOX_SCHEMA = (
 )
 OUTBOX_COLUMNS = ["report", "audience", "as_of", "subject", "to_list", "cc_list", "attachment_name", "body"]
 
+# Values keep their blanks, as part numbers and names may start or end with one.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -43,7 +46,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def source_key(root: str) -> str:
     """A short stable folder name for one input folder, so runs over different inputs never collide."""
     name = re.sub(r"[^0-9A-Za-z]+", "_", os.path.basename(os.path.normpath(root))).strip("_") or "data"
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
+    full = root if "://" in root else os.path.abspath(root)
+    digest = hashlib.sha1(full.rstrip("/").encode()).hexdigest()[:10]
     return f"{name}_{digest}"
 
 
@@ -62,7 +66,7 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Overwrite ``path`` with ``df`` (text formats get a header row)."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -70,7 +74,7 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_dataset(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.options(**CSV_OPTIONS).csv(path)
     return reader.format(fmt).load(path)
 
 
@@ -100,10 +104,13 @@ def sheet_path(folder: str, report: str, sheet: str) -> str:
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    """The outbox table; an outbox that was never written reads as empty."""
+    """The outbox table; one that was never written reads as empty, and withdrawn messages are left out."""
     try:
-        return spark.read.schema(OUTBOX_SCHEMA).parquet(path).select(*OUTBOX_COLUMNS)
-    except AnalysisException:
+        rows = spark.read.schema(OUTBOX_SCHEMA).parquet(path)
+        return rows.where(F.col("subject").isNotNull()).select(*OUTBOX_COLUMNS)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return literal_frame(spark, [], OUTBOX_SCHEMA).select(*OUTBOX_COLUMNS)
 
 
@@ -120,3 +127,13 @@ def upsert_outbox(messages: DataFrame, path: str) -> DataFrame:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report", "audience", "run").parquet(path))
     return read_outbox(messages.sparkSession, path)
+
+
+def replace_message(message: DataFrame, path: str, report: str, as_of: Column, audience: str = "all") -> DataFrame:
+    """Make ``message`` (one row or none) the outbox's only message for its key.
+
+    Without a row, the key's earlier message is withdrawn: a row without a
+    subject takes its place.
+    """
+    key = message.sparkSession.range(1).select(F.lit(report).alias("report"), F.lit(audience).alias("audience"), as_of.alias("as_of"))
+    return upsert_outbox(key.join(message, on=["report", "audience"], how="left"), path)

@@ -9,6 +9,7 @@ applied as literal filters so each snapshot scan prunes to its own version.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -126,40 +127,19 @@ class VersionPair:
     previous: int
 
 
-NEWEST = "__newest__"
-
-
-def resolve_pairs(baselines: DataFrame, table_names: list[str],
-                  newest_of: DataFrame | None = None) -> dict[str, VersionPair]:
-    """Bring the baselines of some tables (one small row each) back as literals, in one job.
-
-    With ``newest_of`` (a snapshot table) the same job also returns its newest
-    version, under the key ``NEWEST`` (as ``current``).  Raises
-    :class:`InsufficientHistory` when a table has no baseline.
-    """
-    wanted = baselines.where(F.col("table_name").isin(*table_names)) \
-        .select("table_name", "current_version", "previous_version")
-    if newest_of is not None:
-        wanted = wanted.unionByName(newest_of.agg(
-            F.lit(NEWEST).alias("table_name"), F.max("version").alias("current_version"),
-            F.lit(None).cast("bigint").alias("previous_version")))
-    rows = {r["table_name"]: r for r in wanted.collect()}
-    pairs = {}
-    for name in table_names:
-        row = rows.get(name)
-        if row is None or row["previous_version"] is None or row["current_version"] is None:
-            raise InsufficientHistory(
-                f"table {name!r} has fewer than two qualifying commits; no baseline to compare")
-        pairs[name] = VersionPair(name, int(row["current_version"]), int(row["previous_version"]))
-    if newest_of is not None:
-        v = rows.get(NEWEST)["current_version"] if rows.get(NEWEST) else None
-        pairs[NEWEST] = VersionPair(NEWEST, None if v is None else int(v), None)
-    return pairs
-
-
-def resolve_pair(baselines: DataFrame, table_name: str) -> VersionPair:
-    """One table's baseline as literals (see :func:`resolve_pairs`)."""
-    return resolve_pairs(baselines, [table_name])[table_name]
+def versions_or_baseline(table_name: str, current: int | None, previous: int | None,
+                         baselines: Callable[[], DataFrame]) -> VersionPair:
+    """The given versions of a table; only what is missing is read from its baseline, one small row."""
+    if current is not None and previous is not None:
+        return VersionPair(table_name, current, previous)
+    row = baselines().where(F.col("table_name") == table_name).select("current_version", "previous_version").first()
+    found = row or {"current_version": None, "previous_version": None}
+    current = current if current is not None else found["current_version"]
+    previous = previous if previous is not None else found["previous_version"]
+    if current is None or previous is None:
+        raise InsufficientHistory(f"the commit log of table {table_name!r} has no earlier commit to compare with: "
+                                  "there are too few qualifying commits, or they are too close together")
+    return VersionPair(table_name, int(current), int(previous))
 
 
 def snapshot_at_version(history: DataFrame, version: int) -> DataFrame:
