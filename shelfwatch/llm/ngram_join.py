@@ -22,16 +22,21 @@ from .common import components, join_group_facts, marked_shared, only_shared, sa
 from .shingles import mixed, shingle_sets
 
 
+#: Longer inverted lists are probed, if a result can't be in them alone.
+LONG = 64
+
+
 def occurring(lists: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
     """Members whose overlap with a set reaches what the two sizes need.
 
     ``lists`` has the ascending members of each shingle of the set, ``sizes`` all members' set sizes.
-    A member that lacks too few shingles to fail must be in one of the shortest lists, which are merged;
-    it is then looked up in the long ones for as long as it can still reach the overlap.
+    A member that reaches it is in one of the shortest lists at least.  They are merged, as are all
+    short ones, and members are then looked up in the long ones for as long as they can still reach it.
     """
     need = -(-percent * len(lists) // 100)
     lists = sorted(lists, key=len)
-    short, long = lists[:len(lists) - need + 1], lists[len(lists) - need + 1:]
+    cut = max(len(lists) - need + 1, sum(len(x) <= LONG for x in lists))
+    short, long = lists[:cut], lists[cut:]
     merged = np.fromiter(heapq.merge(*(x.tolist() for x in short)), np.int64)
     members, total = np.unique(merged, return_counts=True)
     # 100 * shared >= percent * (a + b - shared)
