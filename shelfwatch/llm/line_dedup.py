@@ -1,65 +1,62 @@
-"""Line deduplication across documents, for lines that are equal or differ by a few edits.
+"""Line deduplication across documents, for lines that are equal or one edit apart.
 
-Two lines within ``edits`` edits share at least one of ``edits + 1`` segments
-unchanged, shifted by ``edits`` characters at most.  So every distinct line is indexed
-by its segments and length, probes the index with its own substrings, and only lines
-that meet there are compared.  Everything is a DataFrame expression or a join.
+Cut into two segments, two lines that are one edit apart have one of them in common, at
+the same distance from the line's start or end.  So every distinct line is filed under its
+length and each segment, and looked up there by lines as long and by lines that are one
+character longer.  Where many lines share a segment, the other one is cut again, until the
+groups are small or nothing but the edit is open.  Everything is a DataFrame expression or a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import join_group_facts, saved
 
 
-def segments(length: Column, n: int) -> list[tuple[Column, Column]]:
-    """Start (from 1) and length of ``n`` even segments of a line; the last ones are longer by what is left."""
-    short, longer = F.floor(length / n), F.pmod(length, F.lit(n))
-    out = []
-    for i in range(n):
-        wide = F.greatest(F.lit(0), F.lit(i) - (n - longer))
-        out.append(((short * i + wide + 1).cast("int"), (short + F.when(F.lit(i) >= n - longer, 1).otherwise(0)).cast("int")))
-    return out
+def near_lines(lines: DataFrame, group_rows: int = 50) -> DataFrame:
+    """Links between ``lines(id, first, line)`` that are one edit apart, as ``id, other``.
 
-
-def segment_keys(line: Column, length: Column, edits: int, probe: bool) -> Column:
-    """Hashes of a line's segments, or of the substrings with which it probes lines as long or shorter."""
-    keys = []
-    for less in range(edits + 1 if probe else 1):
-        for i, (start, size) in enumerate(segments(length - less, edits + 1)):
-            for shift in range(-edits, edits + 1) if probe else (0,):
-                # Edits before a segment are at most i, edits after it at most edits - i.
-                if not probe or abs(shift) <= i and abs(shift - less) <= edits - i:
-                    keys.append(F.when(start + shift > 0, F.xxhash64(F.substring(line, start + shift, size), length - less, F.lit(i))))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
-
-
-def letter_marks(line: Column) -> Column:
-    """64 bits that tell which characters a line has; one edit changes two of them at most."""
-    seen = [F.when(F.contains(line, F.lit(c)), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate("etaoinshrdlucmfwypvbgkjqxz0123456789.,;:!?-()")]
-    out = seen[0]
-    for bit in seen[1:]:
-        out = out.bitwiseOR(bit)
-    return out.cast("long")
-
-
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs of ``lines(id, line)`` within ``edits`` edits, as ``early, late`` with ``early < late``."""
-    sized = lines.withColumn("length", F.length("line"))
-    index = sized.select("id", F.explode(segment_keys(F.col("line"), F.col("length"), edits, False)).alias("at"))
-    probes = sized.select("id", F.explode(segment_keys(F.col("line"), F.col("length"), edits, True)).alias("at"))
-    met = probes.join(index.withColumnRenamed("id", "other"), "at").where("id <> other")
-    met = met.select(F.least("id", "other").alias("early"), F.greatest("id", "other").alias("late")).distinct()
-    text = lambda name: lines.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
-    both = met.join(text("early"), "early").join(text("late"), "late")
-    close = F.bit_count(letter_marks(F.col("early_line")).bitwiseXOR(letter_marks(F.col("late_line")))) <= 2 * edits
-    return both.where(close).where(F.levenshtein("early_line", "late_line", edits) >= 0).select("early", "late")
-
-
-def without_repeated_lines(documents: DataFrame, key: str = "doc_id", least_chars: int = 20, edits: int = 1) -> DataFrame:
-    """Remove lines that an earlier document has too, as they are or within ``edits`` edits.
+    In groups where any two lines are one edit apart, each links to the one with the smallest
+    ``first``; all other links are complete.  Only groups of up to ``group_rows`` are compared pair by pair.
+    """
+    # ``less`` 1: the line stands for lines that are one character shorter.  ``low`` to ``high`` is the open part of these.
+    both = F.explode(F.array(F.lit(0), F.lit(1))).alias("less")
+    waiting = lines.select("id", "first", "line", both).withColumn("size", F.length("line") - F.col("less")).where("size > 0")
+    waiting = waiting.withColumn("low", F.lit(0)).withColumn("high", F.col("size"))
+    links, turn = [], 0
+    while True:
+        turn += 1
+        middle = F.floor((F.col("low") + F.col("high") + 1) / 2).cast("int")
+        part = lambda low, high: F.struct(low.alias("low"), high.alias("high"))
+        last = F.col("high") - F.col("low") == 1
+        cut = F.array(part(F.col("low"), F.when(last, F.col("low")).otherwise(middle)), part(middle, F.col("high")))
+        opened = waiting.withColumn("part", F.explode(cut)).select("id", "first", "less", "size", "part.*", "line")
+        key = F.xxhash64("size", "low", "high", F.expr("substring(line, 1, low)"), F.expr("substring(line, high + less + 1)"))
+        filed = saved(opened.withColumn("at", key).drop("line"), f"segments-{turn}")
+        crowds = saved(filed.groupBy("at").agg(F.count("*").alias("n"), F.min(F.when(F.col("less") == 0, F.struct("first", "id"))).alias("top")).where("n > 1 and top is not null"), f"crowds-{turn}")
+        few = filed.join(crowds.where(F.col("n") <= group_rows).select("at"), "at")
+        met = few.where("less = 0").select("at", "id").join(few.select("at", F.col("id").alias("other")), "at").where("id <> other")
+        text = lambda name: lines.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
+        compared = met.select("id", "other").distinct().join(text("id"), "id").join(text("other"), "other")
+        links.append(compared.where(F.levenshtein("id_line", "other_line", 1) >= 0).select("id", "other"))
+        many = filed.join(crowds.where(F.col("n") > group_rows).select("at", "top"), "at")
+        # One open character, or one that the longer lines have and the shorter one lacks.
+        sure = (F.col("high") - F.col("low") == 1) & (F.col("less") == 0) | (F.col("high") == F.col("low"))
+        links.append(many.where(sure & (F.col("top.id") != F.col("id"))).select("id", F.col("top.id").alias("other")))
+        rest = many.where("high > low").drop("at", "top")
+        if rest.isEmpty():
+            break
+        waiting = rest.join(lines.select("id", "line"), "id")
+    out = links[0]
+    for more in links[1:]:
+        out = out.union(more)
+    return out.distinct()
+
+
+def without_repeated_lines(documents: DataFrame, key: str = "doc_id", least_chars: int = 20) -> DataFrame:
+    """Remove lines that an earlier document has too, as they are or one edit away.
 
     Returns every document with all its columns; ``text`` keeps its other lines in order, and
     ``n_lines`` and ``n_removed`` are added.  Documents are in the order of their keys.  A line
@@ -71,9 +68,8 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", least_char
     # One row for each distinct line, summed up before it is shuffled.
     distinct = saved(rows.groupBy("line").agg(F.min("owner").alias("first"), F.count("*").alias("n")).withColumn("id", F.monotonically_increasing_id()), "lines")
     firsts = distinct.select("id", "first")
-    pairs = near_lines(distinct.select("id", "line"), edits)
-    named = pairs.join(firsts.toDF("early", "early_first"), "early").join(firsts.toDF("late", "late_first"), "late").where("early_first <> late_first")
-    near = named.select(F.when(F.col("early_first") < F.col("late_first"), F.col("late")).otherwise(F.col("early")).alias("id")).distinct()
+    links = near_lines(distinct.select("id", "first", "line")).join(firsts, "id").join(firsts.toDF("other", "other_first"), "other")
+    near = links.where("first <> other_first").select(F.when(F.col("first") > F.col("other_first"), F.col("id")).otherwise(F.col("other")).alias("id")).distinct()
     facts = distinct.join(near.withColumn("near", F.lit(True)), "id", "left").where("n > 1 or near")
     facts = saved(facts.select(digest.alias("digest"), F.when(F.col("near"), None).otherwise(F.col("first")).alias("stays"), "n"), "repeated-lines")
 
