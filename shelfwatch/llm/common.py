@@ -29,7 +29,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     and ids that a step hands out stay what they were.
     """
     path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -69,7 +69,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def train(documents: DataFrame, sample_rows: int = 4000, key: str = "doc_id", size: int = 16, epochs: int = 6, lose: float = 0.001, seed: int = 5) -> LanguageModel:
+def train(documents: DataFrame, sample_rows: int = 2000, key: str = "doc_id", size: int = 16, epochs: int = 6, lose: float = 0.001, seed: int = 5) -> LanguageModel:
     """Fit a model on the rows of ``documents`` that have a ``text`` and a ``lang``.
 
     About ``sample_rows`` rows, spread evenly over the languages, are used; the key
@@ -98,7 +98,7 @@ def train(documents: DataFrame, sample_rows: int = 4000, key: str = "doc_id", si
     rows = drawn.select("lang", "text").mapInArrow(counts, "lang string, ids binary, times binary").collect()
     rng = np.random.default_rng(seed)
     sample = sorted((r["ids"], r["times"], languages.index(r["lang"])) for r in rows if r["ids"])
-    sample = [(np.frombuffer(a, np.uint16).astype(np.int64), np.frombuffer(b, np.float32), y) for a, b, y in sample]
+    sample = [(np.frombuffer(a, np.uint16), np.frombuffer(b, np.float32), y) for a, b, y in sample]
     sample = [(a, b / b.sum(), y) for a, b, y in sample]
     rng.shuffle(sample)
     held, fit = sample[: len(sample) // 5], sample[len(sample) // 5:] or sample

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from .common import join_group_facts, saved
 
 
+#: Up to so many ids, of 8 bytes each, are sent to every task rather than shuffling all lines to them.
+BROADCAST_IDS = 1_000_000
+
+
 def near_lines(lines: DataFrame, group_rows: int = 50) -> DataFrame:
     """Links between ``lines(id, first, line)`` that are one edit apart, as ``id, other``.
 
@@ -36,6 +40,11 @@ def near_lines(lines: DataFrame, group_rows: int = 50) -> DataFrame:
         key = F.xxhash64("size", "low", "high", F.expr("substring(line, 1, low)"), F.expr("substring(line, high + less + 1)"))
         filed = saved(opened.withColumn("at", key).drop("line"), f"segments-{turn}")
         crowds = saved(filed.groupBy("at").agg(F.count("*").alias("n"), F.min(F.when(F.col("less") == 0, F.struct("first", "id"))).alias("top")).where("n > 1 and top is not null"), f"crowds-{turn}")
+        if turn == 1:
+            # From here on only lines that share a segment matter.
+            met = saved(filed.join(crowds.select("at"), "at").select("id").distinct(), "segment-sharers")
+            small = met.count() <= BROADCAST_IDS
+            lines = saved(lines.join(F.broadcast(met) if small else met, "id", "left_semi"), "shared-segment-lines")
         few = filed.join(crowds.where(F.col("n") <= group_rows).select("at"), "at")
         met = few.where("less = 0").select("at", "id").join(few.select("at", F.col("id").alias("other")), "at").where("id <> other")
         text = lambda name: lines.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
