@@ -25,26 +25,33 @@ def near_lines(lines: DataFrame, group_rows: int = 50) -> DataFrame:
     In groups where any two lines are one edit apart, each links to the one with the smallest
     ``first``; all other links are complete.  Only groups of up to ``group_rows`` are compared pair by pair.
     """
-    # ``less`` 1: the line stands for lines that are one character shorter.  ``low`` to ``high`` is the open part of these.
-    both = F.explode(F.array(F.lit(0), F.lit(1))).alias("less")
-    waiting = lines.select("id", "first", "line", both).withColumn("size", F.length("line") - F.col("less")).where("size > 0")
-    waiting = waiting.withColumn("low", F.lit(0)).withColumn("high", F.col("size"))
-    links, turn = [], 0
-    while True:
-        turn += 1
+    def opened(lines: DataFrame) -> DataFrame:
+        """Lines for their own length and, with ``less`` 1, for that of shorter ones; all of it is open, ``low`` to ``high``."""
+        both = F.explode(F.array(F.lit(0), F.lit(1))).alias("less")
+        rows = lines.select("id", "first", "line", both).withColumn("size", F.length("line") - F.col("less")).where("size > 0")
+        return rows.withColumn("low", F.lit(0)).withColumn("high", F.col("size"))
+
+    def segments(rows: DataFrame) -> DataFrame:
+        """Cut the open part in two; ``at`` stands for all that is not open."""
         middle = F.floor((F.col("low") + F.col("high") + 1) / 2).cast("int")
         part = lambda low, high: F.struct(low.alias("low"), high.alias("high"))
         last = F.col("high") - F.col("low") == 1
         cut = F.array(part(F.col("low"), F.when(last, F.col("low")).otherwise(middle)), part(middle, F.col("high")))
-        opened = waiting.withColumn("part", F.explode(cut)).select("id", "first", "less", "size", "part.*", "line")
+        rows = rows.withColumn("part", F.explode(cut)).select("id", "first", "less", "size", "part.*", "line")
         key = F.xxhash64("size", "low", "high", F.expr("substring(line, 1, low)"), F.expr("substring(line, high + less + 1)"))
-        filed = saved(opened.withColumn("at", key).drop("line"), f"segments-{turn}")
+        return rows.withColumn("at", key).drop("line")
+
+    # Only lines that share a segment matter; the others' segments are counted, not kept.
+    filed = segments(opened(lines))
+    shared = saved(filed.groupBy("at").agg(F.count("*").alias("n"), F.min("less").alias("less")).where("n > 1 and less = 0").select("at"), "shared-segments")
+    met = saved(filed.join(shared, "at").select("id").distinct(), "segment-sharers")
+    few_ids = met.count() <= BROADCAST_IDS
+    lines = saved(lines.join(F.broadcast(met) if few_ids else met, "id", "left_semi"), "shared-segment-lines")
+    waiting, links, turn = opened(lines), [], 0
+    while True:
+        turn += 1
+        filed = saved(segments(waiting), f"segments-{turn}")
         crowds = saved(filed.groupBy("at").agg(F.count("*").alias("n"), F.min(F.when(F.col("less") == 0, F.struct("first", "id"))).alias("top")).where("n > 1 and top is not null"), f"crowds-{turn}")
-        if turn == 1:
-            # From here on only lines that share a segment matter.
-            met = saved(filed.join(crowds.select("at"), "at").select("id").distinct(), "segment-sharers")
-            small = met.count() <= BROADCAST_IDS
-            lines = saved(lines.join(F.broadcast(met) if small else met, "id", "left_semi"), "shared-segment-lines")
         few = filed.join(crowds.where(F.col("n") <= group_rows).select("at"), "at")
         met = few.where("less = 0").select("at", "id").join(few.select("at", F.col("id").alias("other")), "at").where("id <> other")
         text = lambda name: lines.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
