@@ -9,14 +9,27 @@ groups are small or nothing but the edit is open.  Everything is a DataFrame exp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import join_group_facts, saved
 
 
-#: Up to so many ids, of 8 bytes each, are sent to every task rather than shuffling all lines to them.
-BROADCAST_IDS = 1_000_000
+#: Up to so many digests, of 16 bytes each, are sent to every task rather than shuffling all lines to them.
+BROADCAST_DIGESTS = 1_000_000
+#: A line's two segments for its own length, and two for lines that are one character shorter.
+SEGMENTS = ["own_1", "own_2", "longer_1", "longer_2"]
+
+
+def halves(low: Column, high: Column) -> list[tuple[Column, Column]]:
+    """The two parts of what is open from ``low`` to ``high``; of one character, nothing or all of it."""
+    middle = F.floor((low + high + 1) / 2).cast("int")
+    return [(low, F.when(high - low == 1, low).otherwise(middle)), (middle, high)]
+
+
+def around(size: Column, less: Column, low: Column, high: Column) -> Column:
+    """A hash of ``line`` but for its open part, for lines of ``size`` characters or ``less`` more."""
+    return F.xxhash64(size, low, high, F.substring("line", F.lit(1), low), F.substring("line", high + less + 1, F.length("line")))
 
 
 def near_lines(lines: DataFrame, group_rows: int = 50) -> DataFrame:
@@ -33,20 +46,10 @@ def near_lines(lines: DataFrame, group_rows: int = 50) -> DataFrame:
 
     def segments(rows: DataFrame) -> DataFrame:
         """Cut the open part in two; ``at`` stands for all that is not open."""
-        middle = F.floor((F.col("low") + F.col("high") + 1) / 2).cast("int")
-        part = lambda low, high: F.struct(low.alias("low"), high.alias("high"))
-        last = F.col("high") - F.col("low") == 1
-        cut = F.array(part(F.col("low"), F.when(last, F.col("low")).otherwise(middle)), part(middle, F.col("high")))
+        cut = F.array(*(F.struct(a.alias("low"), z.alias("high")) for a, z in halves(F.col("low"), F.col("high"))))
         rows = rows.withColumn("part", F.explode(cut)).select("id", "first", "less", "size", "part.*", "line")
-        key = F.xxhash64("size", "low", "high", F.expr("substring(line, 1, low)"), F.expr("substring(line, high + less + 1)"))
-        return rows.withColumn("at", key).drop("line")
-
-    # Only lines that share a segment matter; the others' segments are counted, not kept.
-    filed = segments(opened(lines))
-    shared = saved(filed.groupBy("at").agg(F.count("*").alias("n"), F.min("less").alias("less")).where("n > 1 and less = 0").select("at"), "shared-segments")
-    met = saved(filed.join(shared, "at").select("id").distinct(), "segment-sharers")
-    few_ids = met.count() <= BROADCAST_IDS
-    lines = saved(lines.join(F.broadcast(met) if few_ids else met, "id", "left_semi"), "shared-segment-lines")
+        return rows.withColumn("at", around(*map(F.col, ("size", "less", "low", "high")))).drop("line")
+
     waiting, links, turn = opened(lines), [], 0
     while True:
         turn += 1
@@ -71,6 +74,24 @@ def near_lines(lines: DataFrame, group_rows: int = 50) -> DataFrame:
     return out.distinct()
 
 
+def sharing_lines(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Those of ``rows(owner, line, digest)`` that share a segment with another line, once each: ``id, digest, first, line``.
+
+    Only they can be an edit apart.  ``distinct`` has the lines' digests and segments, so most texts are never shuffled.
+    """
+    filed = distinct.select("digest", F.posexplode(F.array(*SEGMENTS)).alias("number", "at")).where("at is not null")
+    # The first two segments are those for a line's own length.
+    shared = saved(filed.groupBy("at").agg(F.count("*").alias("n"), F.min("number").alias("number")).where("n > 1 and number < 2").select("at"), "shared-segments")
+    met = saved(filed.join(shared, "at").select("digest").distinct(), "segment-sharers")
+    few = met.count() <= BROADCAST_DIGESTS
+    if few:
+        rows = rows.join(F.broadcast(met), "digest", "left_semi")
+    lines = rows.groupBy("digest", "line").agg(F.min("owner").alias("first"))
+    if not few:
+        lines = lines.join(met, "digest", "left_semi")
+    return saved(lines.withColumn("id", F.monotonically_increasing_id()), "shared-segment-lines")
+
+
 def without_repeated_lines(documents: DataFrame, key: str = "doc_id", least_chars: int = 20) -> DataFrame:
     """Remove lines that an earlier document has too, as they are or one edit away.
 
@@ -81,13 +102,19 @@ def without_repeated_lines(documents: DataFrame, key: str = "doc_id", least_char
     """
     digest = F.unhex(F.md5(F.col("line").cast("binary")))
     rows = documents.select(F.col(key).alias("owner"), F.explode(F.split("text", "\n", -1)).alias("line")).where(F.length("line") >= least_chars)
-    # One row for each distinct line, summed up before it is shuffled.
-    distinct = saved(rows.groupBy("line").agg(F.min("owner").alias("first"), F.count("*").alias("n")).withColumn("id", F.monotonically_increasing_id()), "lines")
-    firsts = distinct.select("id", "first")
-    links = near_lines(distinct.select("id", "first", "line")).join(firsts, "id").join(firsts.toDF("other", "other_first"), "other")
+    rows = rows.withColumn("digest", digest)
+    # One row for each distinct line, summed up before it is shuffled, with hashes in place of the text.
+    size = lambda less: F.length("line") - less
+    keys = [F.when(size(less) > 0, around(size(less), F.lit(less), *part)) for less in (0, 1) for part in halves(F.lit(0), size(less))]
+    hashed = rows.select("owner", "digest", *(k.alias(name) for k, name in zip(keys, SEGMENTS, strict=True)))
+    distinct = saved(hashed.groupBy("digest", *SEGMENTS).agg(F.min("owner").alias("first"), F.count("*").alias("n")), "lines")
+    lines = sharing_lines(rows, distinct)
+    firsts = lines.select("id", "first")
+    links = near_lines(lines.select("id", "first", "line")).join(firsts, "id").join(firsts.toDF("other", "other_first"), "other")
     near = links.where("first <> other_first").select(F.when(F.col("first") > F.col("other_first"), F.col("id")).otherwise(F.col("other")).alias("id")).distinct()
-    facts = distinct.join(near.withColumn("near", F.lit(True)), "id", "left").where("n > 1 or near")
-    facts = saved(facts.select(digest.alias("digest"), F.when(F.col("near"), None).otherwise(F.col("first")).alias("stays"), "n"), "repeated-lines")
+    near = near.join(lines, "id").select("digest", F.lit(True).alias("near"))
+    facts = distinct.join(near, "digest", "left").where("n > 1 or near")
+    facts = saved(facts.select("digest", F.when(F.col("near"), None).otherwise(F.col("first")).alias("stays"), "n"), "repeated-lines")
 
     numbered = documents.withColumn("_row", F.monotonically_increasing_id())
     places = numbered.select("_row", F.col(key).alias("owner"), F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.length("line") >= least_chars)

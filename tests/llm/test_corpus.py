@@ -137,7 +137,9 @@ def test_lines_one_edit_apart(spark):
     assert crowded <= wanted and {b for _, b in crowded} == {b for _, b in wanted}
 
 
-def test_repeated_lines_go(spark, empty):
+@pytest.mark.parametrize("sent", [1_000_000, 0])
+def test_repeated_lines_go(spark, empty, monkeypatch, sent):
+    monkeypatch.setattr(line_dedup, "BROADCAST_DIGESTS", sent)
     line, other = "a line that many documents have", "words that only this document has"
     rows = [(1, f"{line}\n{other}\nshort\n{line}"), (2, f"short\n{line}"), (3, line.replace("many", "manyy")), (4, None), (5, "")]
     got = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
