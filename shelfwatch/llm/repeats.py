@@ -23,8 +23,8 @@ from .suffixes import suffix_order
 
 #: Bytes of the gram that stands for a string.
 GRAM = 40
-#: Gram, contents, document (key and text hash), first and last start of the strings.
-STARTS = "gram long, salt long, shared boolean, same long, doc long, sum long, low int, high int"
+#: Gram, contents, document (key and text hash), first and last start of the strings, place of the gram.
+STARTS = "gram long, salt long, shared boolean, same long, doc long, sum long, low int, high int, at int"
 
 
 def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -37,8 +37,8 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def string_groups(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of starts of ``length``-byte strings that pick the same gram: text number, first start, last start, gram hash, content hash."""
-    none = (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+    """Runs of starts of ``length``-byte strings that pick the same gram: text number, first start, last start, gram place, gram hash, content hash."""
+    none = (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     if len(data) < length:
         return none
     at = np.arange(len(data) - GRAM + 1)
@@ -52,7 +52,7 @@ def string_groups(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     picked = picked[starts].astype(np.int64)
     new = np.concatenate([[True], (picked[1:] != picked[:-1]) | (text[starts[1:]] != text[starts[:-1]])])
     low, high = starts[new], starts[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)]
-    return text[low], low, high, grams[picked[new]], span_hashes(data, low, high + length)
+    return text[low], low, high, picked[new], grams[picked[new]], span_hashes(data, low, high + length)
 
 
 def repeated_starts(texts: list[bytes], length: int) -> list[tuple[int, int, int]]:
@@ -91,26 +91,28 @@ def identified(documents: DataFrame, key: str) -> DataFrame:
 def repeated_strings(documents: DataFrame, length: int = 200, key: str = "doc_id", group_rows: int = 200) -> DataFrame:
     """All starts of ``length``-byte strings that also start elsewhere, as ranges ``doc, sum, low, high``.
 
-    Grams with more than ``group_rows`` different surroundings are split by longer grams until
-    they are rare enough to sort in one task; no occurrence is left out.
+    Strings whose gram has more than ``group_rows`` different surroundings are told apart by the
+    gram's distance from their start: ranges of distances are halved, and the bytes that all strings
+    of a range have in common are their new gram, until it is rare enough to sort in one task.  Equal
+    strings have their gram at the same distance, so they stay together and no occurrence is left out.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids, sums = (b.column(c).to_numpy() for c in ("doc", "sum"))
             for row, data, offsets in text_runs(b, "text"):
-                text, low, high, gram, same = string_groups(data, offsets, length)
+                text, low, high, at, gram, same = string_groups(data, offsets, length)
                 order, salt, shared = marked_shared(gram.view(np.int64))
-                text, low, high, gram, same = (x[order] for x in (text, low, high, gram, same))
+                text, low, high, at, gram, same = (x[order] for x in (text, low, high, at, gram, same))
                 base = offsets[text]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram.view(np.int64), salt, shared, same.view(np.int64), ids[row + text], sums[row + text], (low - base).astype(np.int32), (high - base).astype(np.int32))],
-                                                 ["gram", "salt", "shared", "same", "doc", "sum", "low", "high"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram.view(np.int64), salt, shared, same.view(np.int64), ids[row + text], sums[row + text], *((x - base).astype(np.int32) for x in (low, high, at)))],
+                                                 ["gram", "salt", "shared", "same", "doc", "sum", "low", "high", "at"])
 
     spark = documents.sparkSession
     texts = identified(documents, key).drop("id")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = texts.mapInArrow(scan, STARTS).repartition(tasks, "gram", "salt").sortWithinPartitions("gram").mapInArrow(only_shared, STARTS)
     found = saved(found.drop("salt", "shared"), "shared-grams")
-    one = F.min(F.struct("doc", "sum", "low", "high")).alias("one")
+    one = F.min(F.struct("doc", "sum", "low", "high", "at")).alias("one")
     kinds = saved(found.groupBy("gram", "same").agg(F.count("*").alias("n"), one), "surroundings")
     # Equal surroundings: every string in them repeats.
     again = kinds.where("n > 1").select("gram", "same", F.lit(True).alias("again"), "n")
@@ -118,7 +120,7 @@ def repeated_strings(documents: DataFrame, length: int = 200, key: str = "doc_id
     mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
     edges = kinds.join(mixed, "gram").select("gram", "one.*")
 
-    wanted = edges.groupBy("doc", "sum").agg(F.collect_list(F.struct("gram", "low", "high")).alias("edges"))
+    wanted = edges.groupBy("doc", "sum").agg(F.collect_list(F.struct("gram", "low", "high", "at")).alias("edges"))
     slices = wanted.join(texts, ["doc", "sum"]).select("doc", "sum", "text", F.explode("edges").alias("e"))
     slices = slices.select("doc", "sum", "e.*", F.expr(f"substring(text, e.low + 1, e.high - e.low + {length})").alias("text"))
     waiting, ranges = saved(slices.distinct(), "edges-0"), [whole]
@@ -140,23 +142,27 @@ def repeated_strings(documents: DataFrame, length: int = 200, key: str = "doc_id
         if held:
             yield settle()
 
-    for turn in range(1, 12):
+    # Starts lie ``near`` to ``far`` bytes before the gram.
+    waiting, turn = waiting.withColumns({"near": F.lit(0), "far": F.lit(length - GRAM)}), 0
+    while True:
+        turn += 1
         crowd = saved(waiting.groupBy("gram").agg(F.count("*").alias("crowd")), f"crowds-{turn}")
-        few = waiting.join(crowd.where(F.col("crowd").between(2, group_rows)).select("gram"), "gram")
+        few = waiting.join(crowd.where(F.col("crowd").between(2, group_rows)).select("gram"), "gram").select("doc", "sum", "gram", "low", "high", "text")
         ranges.append(few.repartition(tasks, "gram").sortWithinPartitions("gram").mapInArrow(sort, "doc long, sum long, low int, high int"))
         many = crowd.where(F.col("crowd") > group_rows)
         if many.isEmpty():
             break
-        # Half of the starts each: their strings have a longer part in common.
-        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
-        halves = waiting.join(many.select("gram"), "gram", "left_semi").where("low < high").withColumn("h", F.explode(F.array(F.struct(F.col("low").alias("a"), middle.alias("b")), F.struct((middle + 1).alias("a"), F.col("high").alias("b")))))
-        part = F.expr(f"substring(text, h.a - low + 1, h.b - h.a + {length})")
-        core = F.expr(f"substring(text, h.b - low + 1, h.a - h.b + {length})")
-        halves = halves.select(F.xxhash64("gram", core).alias("gram"), "doc", "sum", F.col("h.a").alias("low"), F.col("h.b").alias("high"), part.alias("text"))
+        middle = F.floor((F.col("near") + F.col("far")) / 2).cast("int")
+        both = F.array(F.struct(F.col("near").alias("near"), middle.alias("far")), F.struct((middle + 1).alias("near"), F.col("far").alias("far")))
+        halves = waiting.join(many.select("gram"), "gram", "left_semi").where("low < high").withColumn("h", F.explode(both))
+        halves = halves.withColumns({"a": F.greatest("low", F.col("at") - F.col("h.far")), "b": F.least("high", F.col("at") - F.col("h.near"))}).where("a <= b")
+        part = F.expr(f"substring(text, a - low + 1, b - a + {length})")
+        core = F.expr(f"substring(text, at - h.near - low + 1, h.near - h.far + {length})")
+        halves = halves.select(F.xxhash64("gram", "h", core).alias("gram"), "doc", "sum", F.col("a").alias("low"), F.col("b").alias("high"), "at", "h.near", "h.far", part.alias("text"))
         halves = saved(halves, f"halves-{turn}")
-        alike = saved(halves.groupBy("gram", "text").agg(F.count("*").alias("n"), one), f"alike-{turn}")
+        alike = saved(halves.groupBy("gram", "near", "far", "text").agg(F.count("*").alias("n"), one), f"alike-{turn}")
         ranges.append(halves.join(alike.where("n > 1").select("gram", "text"), ["gram", "text"], "left_semi").select("doc", "sum", "low", "high"))
-        waiting = saved(alike.select("one.*", "gram", "text").select("doc", "sum", "gram", "low", "high", "text"), f"edges-{turn}")
+        waiting = saved(alike.select("one.*", "gram", "near", "far", "text"), f"edges-{turn}")
     out = ranges[0]
     for r in ranges[1:]:
         out = out.union(r)

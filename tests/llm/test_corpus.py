@@ -97,6 +97,25 @@ def test_crowded_repeats_are_split(spark):
     assert {d for d, *_ in ranges} == {0, 100, 101}
 
 
+def repeated_starts(rows: list[tuple[int, str]], length: int = 200) -> set[tuple[int, int]]:
+    """All starts of strings that occur more than once, by counting every string."""
+    count = Counter(t[i:i + length] for _, t in rows for i in range(len(t) - length + 1))
+    return {(d, i) for d, t in rows for i in range(len(t) - length + 1) if count[t[i:i + length]] > 1}
+
+
+def found_starts(spark, rows: list[tuple[int, str]]) -> set[tuple[int, int]]:
+    ranges = repeats.repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), group_rows=5).collect()
+    return {(r["doc"], i) for r in ranges for i in range(r["low"], r["high"] + 1)}
+
+
+def test_crowded_passages_are_whole(spark):
+    """More texts than a group may have rows share a passage, each between words of its own."""
+    rng = random.Random(8)
+    passages = [prose(rng, 200)[:size] for size in (230, 420)]
+    rows = [(i, f"{prose(rng, rng.randint(1, 40))} {passages[i % 2]} {prose(rng, rng.randint(1, 40))}") for i in range(40)]
+    assert found_starts(spark, rows) == repeated_starts(rows)
+
+
 def shingles(text: str | None) -> set[tuple[str, ...]]:
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").replace("\t", " ").replace("\n", " ").split(" ")
     words = [w for w in words if w]
