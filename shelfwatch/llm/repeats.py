@@ -154,7 +154,7 @@ def repeated_strings(documents: DataFrame, length: int = 200, key: str = "doc_id
             break
         middle = F.floor((F.col("near") + F.col("far")) / 2).cast("int")
         both = F.array(F.struct(F.col("near").alias("near"), middle.alias("far")), F.struct((middle + 1).alias("near"), F.col("far").alias("far")))
-        halves = waiting.join(many.select("gram"), "gram", "left_semi").where("low < high").withColumn("h", F.explode(both))
+        halves = waiting.join(many.select("gram"), "gram", "left_semi").withColumn("h", F.explode(both))
         halves = halves.withColumns({"a": F.greatest("low", F.col("at") - F.col("h.far")), "b": F.least("high", F.col("at") - F.col("h.near"))}).where("a <= b")
         part = F.expr(f"substring(text, a - low + 1, b - a + {length})")
         core = F.expr(f"substring(text, at - h.near - low + 1, h.near - h.far + {length})")

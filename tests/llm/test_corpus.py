@@ -116,6 +116,15 @@ def test_crowded_passages_are_whole(spark):
     assert found_starts(spark, rows) == repeated_starts(rows)
 
 
+def test_crowded_single_strings_stay(spark):
+    """Texts of just one string, each from another place in a line that many longer texts have."""
+    rng = random.Random(9)
+    passage = prose(rng, 100)[:260]
+    rows = [(i, f"{prose(rng, 30)}{passage[i:i + 215]}{prose(rng, 30)}") for i in range(0, 40, 4)]
+    rows += [(100 + i, passage[i:i + 200]) for i in range(0, 60, 7)]
+    assert found_starts(spark, rows) == repeated_starts(rows)
+
+
 def shingles(text: str | None) -> set[tuple[str, ...]]:
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").replace("\t", " ").replace("\n", " ").split(" ")
     words = [w for w in words if w]
