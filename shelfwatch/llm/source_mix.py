@@ -65,15 +65,16 @@ def source_targets(sizes: DataFrame, most_repeats: int = 3) -> DataFrame:
     return s.withColumn("target", F.coalesce(F.col("weight") * settled, F.col("most"))).select("source", "source_size", "number", "target")
 
 
-def mix_schedule(documents: DataFrame, key: str = "doc_id", block_words: int = 1024, seed: int = 17) -> tuple[DataFrame, DataFrame]:
+def mix_schedule(documents: DataFrame, key: str = "doc_id", block_words: int = 1024, seed: int = 17, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The mix as ``(taken, sized)``.
 
     ``taken`` has a row for each slot and document: ``slot, row, words``, the words
     that the slot takes of the document.  ``sized`` has every document once with
-    ``row`` (a number of its own), its key, ``size``, ``source_size`` and ``target``.
+    ``row`` (a number of its own, from the column ``row`` if one is named), its key, ``size``, ``source_size`` and ``target``.
     A source gets its target to the word, and no document is taken more often than its source is repeated.
     """
-    docs = saved(documents.select(F.col(key).alias("key"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row")), "mix-sizes")
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    docs = saved(documents.select(F.col(key).alias("key"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), number.alias("row")), "mix-sizes")
     targets = saved(source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
     sized = docs.join(targets, docs["source"].eqNullSafe(targets["source"])).drop("source")
     shuffled = sized.where("size > 0").withColumn("order", F.xxhash64("key", F.lit(seed)))
@@ -123,9 +124,10 @@ def mixed_documents(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mix itself, with the columns of ``documents``: a row for each time that the mix takes a document.
 
     The one document that a source's target cuts through counts as taken if most of its words are.
+    Each row counts for itself, also if its key is null or another row has it too.
     """
-    sizes = saved(mixed_sizes(documents, key), "mix-taken").where("size > 0")
-    times = sizes.select(F.col(key).alias("_key"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).where("_times > 0")
-    # Rows that share a key are counted together and dealt out evenly.
-    times = times.groupBy("_key").agg(F.ceil(F.avg("_times")).cast("int").alias("_times"))
-    return documents.join(times, documents[key] == times["_key"]).withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(documents.columns)
+    numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
+    taken, sized = mix_schedule(numbered, key, row="_row")
+    sums = taken.groupBy("row").agg(F.sum("words").alias("taken")).join(sized.select("row", "size"), "row")
+    times = sums.select(F.col("row").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).where("_times > 0")
+    return numbered.join(times, "_row").withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(documents.columns)

@@ -195,6 +195,16 @@ def test_mix_reaches_its_targets(documents, texts, empty):
     assert source_mix.mixed_sizes(empty).count() == 0
 
 
+def test_mix_takes_documents_without_key(spark):
+    """Null and repeated keys: each row is taken as often as the schedule takes its own words."""
+    rows = [(None if i % 3 else i % 2, f"{source}{i} " * 50, source) for source in "ab" for i in range(12)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = Counter(r["text"] for r in source_mix.mixed_documents(frame).collect())
+    # Of 1200 words, source a gets 400 and b the other 800.
+    assert {s: sum(n for t, n in got.items() if t[0] == s) for s in "ab"} == {"a": 8, "b": 16}
+    assert all(got[t] in (1, 2) for _, t, s in rows if s == "b")
+
+
 def test_packing_round_trip(documents, texts, empty):
     from tokenizers import Tokenizer
 
