@@ -131,12 +131,19 @@ def top_matches(vectors: DataFrame, is_query: str, k: int = 5, key: str = "vec_i
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         held = held.sort_values("id")
         ids, m, found = held["id"].to_numpy(), scaled(held["v"]), []
+        repeated = (ids[1:] == ids[:-1]).any()
         for start in range(0, len(asked), 256):
             some = asked.iloc[start:start + 256]
             scores = inner(scaled(some["v"]), m)
             for q, s in zip(some["id"], scores, strict=True):
                 other = np.flatnonzero(ids != q)
                 s = s[other]
+                if repeated:  # rows with equal keys and scores are one result
+                    order = np.argsort(-s, kind="stable")
+                    other, s = other[order], s[order]
+                    new = np.ones(len(s), bool)
+                    new[1:] = (s[1:] != s[:-1]) | (ids[other[1:]] != ids[other[:-1]])
+                    other, s = other[new], s[new]
                 if len(s) > k:
                     enough = np.partition(s, len(s) - k)[len(s) - k]
                     other, s = other[s >= enough], s[s >= enough]

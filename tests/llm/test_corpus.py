@@ -249,6 +249,13 @@ def test_vectors_equal_brute_force(spark):
     assert vector_search.top_matches(frame.where("false"), "vec_id % 50 = 0").count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    """A vector whose row is there more than k times leaves room for the next best ones."""
+    rows = [(0, [1.0, 0.0])] + [(1, [0.9, 0.0])] * 9 + [(i, [0.9 - i / 10, 0.0]) for i in range(2, 8)]
+    found = vector_search.top_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0", k=3, pivots=1, rings=1)
+    assert sorted((r["rank"], r["vec_id"]) for r in found.collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_languages_of_held_out_texts(spark, empty):
     rng = random.Random(6)
     rows = [(i, prose(rng, rng.randint(3, 80), letters), lang) for i in range(400) for lang, letters in [("aa", "abcdef") if i % 2 else ("bb", "defghi")]]
