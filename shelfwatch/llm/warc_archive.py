@@ -3,8 +3,8 @@
 Pages are written as gzipped WARC records; a page whose payload another page also has
 becomes a revisit record without a payload.  Captures are sorted by URL key with the
 host reversed (``com,example,www)/path``) and packed into compressed blocks; a sparse
-directory keeps each block's first key.  A lookup finds blocks by binary search in the
-directory and lines by binary search in a block, then reads only the records' byte ranges.
+directory lists each block's first and last key.  A lookup compares these keys in every row of
+the block table, finds lines by binary search in a block and reads only the records' byte ranges.
 """
 
 from __future__ import annotations
