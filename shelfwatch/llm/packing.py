@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from .common import saved
 
 #: How this vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: From this length, a run of blanks may be too much for the tokenizer's own search.
+LONG_BLANKS = 50_000
 PIECES = "key long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -33,6 +36,20 @@ def encoder(ranks: bytes):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={"<|endoftext|>": len(table)})
 
 
+def text_ids(tokens, text: str, marks: bool = False) -> list[int]:
+    """The ids of a text; with ``marks``, an end-of-text mark in it is one token.
+
+    The tokenizer's own search for words breaks off at very long runs of blanks; such texts are split here.
+    """
+    if len(text) < LONG_BLANKS or not regex.search(rf"\s{{{LONG_BLANKS}}}", text):
+        return tokens.encode(text, allowed_special="all") if marks else tokens.encode_ordinary(text)
+    ids = []
+    for n, part in enumerate(text.split("<|endoftext|>") if marks else [text]):
+        ids += [tokens.eot_token] * (n > 0)
+        ids += [i for word in regex.findall(SPLIT, part) for i in tokens._encode_single_piece(word)]
+    return ids
+
+
 def token_pieces(documents: DataFrame, vocabulary: str, key: str = "doc_id", capacity: int = 2048) -> DataFrame:
     """Tokenize whole texts, close each with id 0, and cut only those over ``capacity``.
 
@@ -47,7 +64,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, key: str = "doc_id", cap
         for b in batches:
             rows = []
             for doc, text in zip(b["key"], b["text"], strict=True):
-                ids = np.array([*tokens.encode(text or "", allowed_special="all"), 0], "<u4")
+                ids = np.array([*text_ids(tokens, text or "", marks=True), 0], "<u4")
                 head = len(ids) % capacity or capacity
                 edges = [0, *range(head, len(ids) + 1, capacity)]
                 rows += [(doc, i, a, z - a, zlib.crc32(ids[a:z].tobytes())) for i, (a, z) in enumerate(zip(edges, edges[1:], strict=False))]

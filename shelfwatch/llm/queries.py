@@ -7,16 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, line_dedup, ngram_join, packing, repeats, source_mix, url_rules, vector_search, warc_archive
+from . import alignment, exact_dedup, language_id, line_dedup, ngram_join, packing, repeats, source_mix, url_rules, vector_search, warc_archive, word_bpe
 from .common import table
 
 #: Site rules for crawled pages: verdict, then host and start of the path.
 SITE_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
-def vocabulary_file() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names; the byte-level one by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(key: str = "doc_id"):
@@ -75,3 +75,18 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page as a WARC record, read back from the archive."""
     return warc_archive.archived_pages(spark, table(spark, root, "pages"))
+
+
+def word_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's word tokens and of the text that they decode to."""
+    vocabulary = vocabulary_file("word_bpe_49k.json")
+    tokens = word_bpe.decoded(word_bpe.encoded(table(spark, root, "documents"), vocabulary), vocabulary)
+    sha = lambda text: F.sha2(text.cast("binary"), 256)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"), sha(F.col("text")).alias("decoded_sha256"))
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its sentencepiece tokens."""
+    rows = alignment.aligned(table(spark, root, "documents"), vocabulary_file(), vocabulary_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return alignment.with_corpus_counts(rows.withColumn("groups_sha256", digest).drop("groups"))
