@@ -1,7 +1,8 @@
 """HTML tables and report messages rendered inside Spark.
 
-Rows are rendered to ``<tr>`` strings on the executors; each table is one
-grouped aggregate that sorts its rendered rows and joins them.  Rendering is
+Rows are rendered to ``<tr>`` strings on the executors; each table is a
+grouped aggregate that sorts its rendered rows and joins them, part by part
+where a table can be long.  Rendering is
 meant for summary sheets (one row per brand, vendor or team); part-level
 sheets are exported as datasets instead.
 """
@@ -44,19 +45,25 @@ def row_html(cells: list[Column]) -> Column:
     return F.concat(*parts)
 
 
+def _joined(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Texts ``h`` joined in the order of ``k`` per group, with the sum of ``n``."""
+    agg = rows.groupBy(*group_cols).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.array_sort(F.collect_list(F.struct("k", "h"))).alias("_rs"))
+    return agg.select(*group_cols, "n", F.array_join(F.transform("_rs", lambda r: r["h"]), "").alias("h"))
+
+
 def html_tables(rows: DataFrame, group_cols: list[str], sort_key: Column, cells: list[Column],
-                labels: list[str]) -> DataFrame:
+                labels: list[str], part: Column | None = None) -> DataFrame:
     """One HTML table per ``group_cols`` group: ``(*group_cols, rows, table_html)``.
 
     With no group columns the result is exactly one row, an empty input giving
-    a header-only table.
+    a header-only table.  Rows of a large table are sorted and joined per
+    ``part`` first; the table then joins finished parts in their order.
     """
-    keyed = rows.select(*group_cols, F.struct(sort_key.alias("k"), row_html(cells).alias("h")).alias("_r"))
-    agg = keyed.groupBy(*group_cols).agg(F.count("_r").alias("rows"),
-                                         F.array_sort(F.collect_list("_r")).alias("_rs"))
-    body = F.array_join(F.transform(F.col("_rs"), lambda r: r["h"]), "")
-    return agg.select(*group_cols, "rows",
-                      F.concat(F.lit("<table>" + header_html(labels)), body, F.lit("</table>")).alias("table_html"))
+    one = rows.select(*group_cols, *([part.alias("_part")] if part is not None else []), F.lit(1).alias("n"), sort_key.alias("k"), row_html(cells).alias("h"))
+    if part is not None:
+        one = _joined(one, [*group_cols, "_part"]).withColumnRenamed("_part", "k")
+    return _joined(one, group_cols).select(*group_cols, F.col("n").alias("rows"),
+                                           F.concat(F.lit("<table>" + header_html(labels)), F.col("h"), F.lit("</table>")).alias("table_html"))
 
 
 def join_sections(sections: DataFrame, group_cols: list[str], style: str, intro: str, outro: str) -> DataFrame:

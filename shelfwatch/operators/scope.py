@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_DOMAIN = "www.gearline.example"
@@ -23,6 +25,21 @@ def domain_parts(fitments: DataFrame, vehicle_domains: DataFrame, domain: str =
             .withColumn("domain", F.lit(domain)))
 
 
+def plain_part_number(mpn: Column | str) -> Column:
+    """A part number without blanks at its ends and with A-Z as a-z; all else stays, inner blanks included."""
+    return F.translate(F.trim(mpn), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def misspelled_parts(parts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Parts that a shop doesn't list as ``mpn``, with each spelling ``sku`` that it lists them under.
+
+    ``parts`` and ``listed`` (see :func:`domain_parts`) have ``manufacturer_id`` and ``mpn``.
+    """
+    missing = parts.select("manufacturer_id", "mpn").dropna().distinct().join(listed, ["manufacturer_id", "mpn"], "left_anti")
+    spelled = listed.select("domain", "manufacturer_id", F.col("mpn").alias("sku"), plain_part_number("mpn").alias("_plain"))
+    return missing.withColumn("_plain", plain_part_number("mpn")).join(spelled, ["manufacturer_id", "_plain"]).select("domain", "manufacturer_id", "mpn", "sku")
+
+
 def scope_to_domain(diff: DataFrame, parts: DataFrame, domain: str = DEFAULT_DOMAIN) -> DataFrame:
     """Diff rows whose ``(manufacturer_id, mpn)`` is sold on ``domain``, identical rows collapsed."""
     keyset = parts.select("manufacturer_id", "mpn")

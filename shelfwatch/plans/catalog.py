@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
+from ..operators import history
 from ..operators.ranking import (BRAND_LINE_COLUMNS, VENDOR_LINE_COLUMNS,
                                  revenue_by_brand_name as _revenue_by_brand_name,
                                  revenue_by_vendor_name as _revenue_by_vendor_name,
                                  top_by_revenue, trailing_sales as _trailing_sales, unmapped_names)
-from ..operators.scope import DEFAULT_DOMAIN, domain_parts as _domain_parts
+from ..operators.scope import DEFAULT_DOMAIN, domain_parts as _domain_parts, misspelled_parts
 from ..sources import versions as ver
+from ..sources.sinks import source_key, work_dir
 from ..sources.tables import Tables
 from . import defaults
 
@@ -170,3 +172,23 @@ def vendor_last_promo_end(spark: SparkSession, root: str) -> DataFrame:
     """Latest promotion end per current vendor, future ends included."""
     return cat.last_promo_end(promo_entities(spark, root), "today_vendor_id", "vendor_name") \
         .select("today_vendor_id", "vendor_name", "last_promo_end")
+
+
+def product_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each product's vendor, stock, cost, price or sale status changed, over all versions of the catalog."""
+    t = Tables(spark, root)
+    return history.change_history(t.products, t.commits)
+
+
+def catalog_size_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Estimated part numbers per brand in every version and ever listed up to it; only new versions are read."""
+    store = store or work_dir(spark, "shelfwatch", source_key(root), "size_sketches")
+    return history.catalog_sizes(history.store_size_sketches(Tables(spark, root).products, store))
+
+
+def misspelled_shop_parts(spark: SparkSession, root: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+    """Sellable parts that a shop lists under another spelling, so that its alerts leave them out."""
+    t = Tables(spark, root)
+    live = cat.sellable(ver.snapshot_at_version(t.products, ver.newest_version(t.products)))
+    rows = misspelled_parts(live, _domain_parts(t.fitments, t.vehicle_domains, domain))
+    return rows.join(t.brands.withColumnRenamed("manufacturer", "brand"), "manufacturer_id", "left").select("domain", "manufacturer_id", "brand", "mpn", "sku")

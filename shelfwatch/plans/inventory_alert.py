@@ -29,8 +29,8 @@ from ..operators.scope import DEFAULT_DOMAIN, domain_parts, scope_to_domain
 from ..operators.summaries import (RATE_MARKS, alert_order, any_change, any_rate_at_least,
                                    average_changes, change_rates)
 from ..sources.tables import Tables
-from ..sources.versions import (GAP_OPERATIONS, VersionPair, baseline_by_gap, newest_version, snapshot_at_version,
-                                versions_or_baseline)
+from ..sources.versions import (GAP_OPERATIONS, InsufficientHistory, VersionPair, baseline_by_gap, newest_version,
+                                snapshot_at_version, versions_or_baseline)
 from . import defaults
 from .common import DETAIL_TIEBREAK, PlanSteps, plan_step
 
@@ -106,6 +106,18 @@ class InventoryAlert(PlanSteps):
     def shipping_versions(self) -> VersionPair:
         return versions_or_baseline("shipping", self.config.shipping_current, self.config.shipping_previous, self.baselines)
 
+    def current_versions(self) -> tuple[int, int]:
+        """The current product and shipping version; no earlier commit is needed."""
+        c = self.config
+        if c.product_current is not None and c.shipping_current is not None:
+            return c.product_current, c.shipping_current
+        found = {r["table_name"]: r["current_version"] for r in self.baselines().collect()}  # two rows
+        current = tuple(found.get(name) if given is None else given
+                        for name, given in (("product", c.product_current), ("shipping", c.shipping_current)))
+        if None in current:
+            raise InsufficientHistory("the product or the shipping table has no qualifying commit")
+        return current
+
     @cached_property
     def live(self) -> DataFrame:
         """The newest version of the product table, every row (sellable or not)."""
@@ -261,7 +273,7 @@ class InventoryAlert(PlanSteps):
 def products_with_shipping(spark: SparkSession, root: str, **params) -> DataFrame:
     """Sellable products of the current load with their vendor's zone rate attached."""
     plan = InventoryAlert.at(spark, root, **params)
-    return plan.with_shipping(plan.product_versions.current, plan.shipping_versions.current)
+    return plan.with_shipping(*plan.current_versions())
 
 
 def inventory_changes(spark: SparkSession, root: str, **params) -> DataFrame:

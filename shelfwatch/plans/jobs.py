@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import parse_ts, ts_lit
 from ..operators import kpi
+from ..operators.render import relabel
 from ..sources.tables import literal_frame
 from ..sources.sinks import (read_dataset, replace_message, sheet_path, source_key, upsert_outbox, work_dir, write_dataset,
                              write_sheets)
@@ -31,7 +32,8 @@ def run_folder(out_dir: str, report: str, as_of, hourly: bool = False) -> str:
     ts = parse_ts(as_of)
     if hourly:
         ts = ts.replace(minute=0, second=0, microsecond=0)
-    return f"{out_dir.rstrip('/')}/{report}/as_of={ts.strftime('%Y%m%dT%H%M%S')}"
+    part = f".{ts.microsecond:06d}" if ts.microsecond else ""
+    return f"{out_dir.rstrip('/')}/{report}/as_of={ts.strftime('%Y%m%dT%H%M%S')}{part}"
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
@@ -126,6 +128,27 @@ def report_sheet_export(spark: SparkSession, root: str, folder: str | None = Non
     return write_sheets(sheets, folder, report, fmt)
 
 
+#: Titles over the columns of the exported alert tables; the name column is called after its entity.
+EXPORT_TITLES = {"domain": "Web shop", "top_flag": "Top seller", "id": "Catalog number", "total_mpn": "Parts compared",
+                 "cost_up_count": "Parts with higher cost", "cost_up_share": "Share with higher cost",
+                 "price_up_count": "Parts with higher price", "price_up_share": "Share with higher price",
+                 "last_promo_end": "Last promotion ends"}
+
+
+def price_alert_export(spark: SparkSession, root: str, folder: str | None = None, fmt: str = "csv", **params) -> DataFrame:
+    """Write the brand and vendor alerts as tables for readers, and return their rows with the field names."""
+    folder = folder or work_dir(spark, "shelfwatch", source_key(root), "exports", "price_tables")
+    parts = []
+    for entity, table in PriceAlert.at(spark, root, **params).export_tables().items():
+        path = f"{folder.rstrip('/')}/{entity}"
+        # One row per alerted brand or vendor: one file, in the order of the alert.
+        titled = relabel(table, {**EXPORT_TITLES, "name": entity.capitalize()}).coalesce(1)
+        write_dataset(titled, path, fmt)
+        back = read_dataset(spark, path, titled.schema, fmt).toDF(*table.columns)
+        parts.append(back.select(F.lit(entity).alias("entity"), *table.columns))
+    return parts[0].unionByName(parts[1])
+
+
 def outbox_upsert(spark: SparkSession, root: str, outbox_path: str | None = None, as_of: str | None = None,
                   alert_as_of: str | None = None, cc_as_of: str | None = None) -> DataFrame:
     """Merge the price, inventory and contact-center messages of one run into the outbox.

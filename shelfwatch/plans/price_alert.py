@@ -23,6 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import pct_text, plain_text, promo_text
 from ..operators import catalog as cat
 from ..operators.diff import COST, PRICE, PRICE_METRICS, snapshot_diff, unmatched_rows
 from ..operators.ranking import (BRAND_LINE_COLUMNS, VENDOR_LINE_COLUMNS, flag_top, revenue_by_brand_name,
@@ -48,6 +49,9 @@ DETAIL_TAIL = ["mpn", "ptype_id", "ptype_group_id", "group_name"]
 DETAIL_VALUES = ["current_quantity", "current_cost", "previous_cost", "cost_pct", "current_price",
                  "previous_price", "price_pct"]
 
+CATEGORY_DETAIL_COLUMNS = ["ptype_group_id", "group_name", "manufacturer_id", "brand", "mpn", "ptype_id", "today_vendor_id",
+                           "vendor_name", *DETAIL_VALUES]
+
 
 @dataclass(frozen=True)
 class PriceAlertConfig:
@@ -246,6 +250,24 @@ class PriceAlert(PlanSteps):
                              both_shares_above(c.alert_above).alias("alerted")) \
             .orderBy(F.col("ptype_group_id").asc_nulls_last())
 
+    def category_detail(self) -> DataFrame:
+        """In-stock parts of alerted categories whose cost or price rose; parts without a category are one, too."""
+        # One row per category, of which there are a few.
+        alerted = F.broadcast(self.category_alerts().where("alerted").select(F.col("ptype_group_id").alias("_group")))
+        rows = self._listed().join(alerted, F.col("ptype_group_id").eqNullSafe(F.col("_group")), "left_semi")
+        order = ["ptype_group_id", "manufacturer_id", *DETAIL_TIEBREAK]
+        return rows.select(*CATEGORY_DETAIL_COLUMNS).distinct().orderBy(*(F.col(c).asc_nulls_last() for c in order))
+
+    def export_tables(self) -> dict[str, DataFrame]:
+        """The brand and vendor alerts for readers: every value as text, without markup."""
+        ids = {"brand": ("manufacturer_id", "brand"), "vendor": ("today_vendor_id", "vendor_name")}
+        text = {"cost_up_share": pct_text, "price_up_share": pct_text, "last_promo_end": promo_text}
+        tables = {"brand": self.brand_alerts(), "vendor": self.vendor_alerts()}
+        return {entity: alerts.select(plain_text("domain").alias("domain"), plain_text("top_flag").alias("top_flag"),
+                                      plain_text(ids[entity][0]).alias("id"), plain_text(ids[entity][1]).alias("name"),
+                                      *(text.get(c, plain_text)(c).alias(c) for c in SHARE_COLUMNS))
+                for entity, alerts in tables.items()}
+
     def sheets(self) -> dict[str, DataFrame]:
         """The six sheets of the report, by sheet name."""
         return {
@@ -315,6 +337,11 @@ def category_price_alerts(spark: SparkSession, root: str, **params) -> DataFrame
     return PriceAlert.at(spark, root, **params).category_alerts()
 
 
+def price_category_detail(spark: SparkSession, root: str, **params) -> DataFrame:
+    """In-stock parts of alerted product categories whose cost or price rose over 4.99%, from the whole diff."""
+    return PriceAlert.at(spark, root, **params).category_detail()
+
+
 def unmatched_snapshot_rows(spark: SparkSession, root: str, **params) -> DataFrame:
     """Sellable rows present in only one of the compared versions (dropped by the diff)."""
     return PriceAlert.at(spark, root, **params).unmatched()

@@ -24,8 +24,10 @@ OUTBOX_SCHEMA = (
 )
 OUTBOX_COLUMNS = ["report", "audience", "as_of", "subject", "to_list", "cc_list", "attachment_name", "body"]
 
-# Values keep their blanks, as part numbers and names may start or end with one.
-CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Values are read as they were written: blanks at their ends, line breaks and quotes stay, and \\N tells
+# a missing value from an empty text.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "multiLine": True, "escape": '"', "nullValue": "\\N"}
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -103,15 +105,19 @@ def sheet_path(folder: str, report: str, sheet: str) -> str:
     return f"{folder.rstrip('/')}/{slug(report)}/{slug(sheet)}"
 
 
-def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    """The outbox table; one that was never written reads as empty, and withdrawn messages are left out."""
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet dataset; one that was never written reads as empty."""
     try:
-        rows = spark.read.schema(OUTBOX_SCHEMA).parquet(path)
-        return rows.where(F.col("subject").isNotNull()).select(*OUTBOX_COLUMNS)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return literal_frame(spark, [], OUTBOX_SCHEMA).select(*OUTBOX_COLUMNS)
+        return literal_frame(spark, [], schema)
+
+
+def read_outbox(spark: SparkSession, path: str) -> DataFrame:
+    """The outbox table; withdrawn messages are left out."""
+    return read_or_empty(spark, path, OUTBOX_SCHEMA).where(F.col("subject").isNotNull()).select(*OUTBOX_COLUMNS)
 
 
 def upsert_outbox(messages: DataFrame, path: str) -> DataFrame:
@@ -122,8 +128,10 @@ def upsert_outbox(messages: DataFrame, path: str) -> DataFrame:
     other key is untouched, and running the same merge again changes nothing.
     ``messages`` carries the outbox columns, ``as_of`` included.
     """
-    # The run key is the run time in epoch seconds, independent of the session time zone.
-    rows = messages.select(*OUTBOX_COLUMNS).withColumn("run", F.unix_seconds(F.col("as_of")).cast("string"))
+    # The run key is the run time in epoch seconds, independent of the session time zone; parts of a second follow a dot.
+    parts = F.unix_micros("as_of") % 1_000_000
+    run = F.concat(F.unix_seconds("as_of").cast("string"), F.when(parts != 0, F.format_string(".%06d", parts)).otherwise(""))
+    rows = messages.select(*OUTBOX_COLUMNS).withColumn("run", run)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report", "audience", "run").parquet(path))
     return read_outbox(messages.sparkSession, path)
@@ -137,3 +145,10 @@ def replace_message(message: DataFrame, path: str, report: str, as_of: Column, a
     """
     key = message.sparkSession.range(1).select(F.lit(report).alias("report"), F.lit(audience).alias("audience"), as_of.alias("as_of"))
     return upsert_outbox(key.join(message, on=["report", "audience"], how="left"), path)
+
+
+def replace_messages(messages: DataFrame, path: str, report: str, as_of: Column) -> DataFrame:
+    """Make ``messages`` the only ones of a report and run time; earlier ones to other audiences are withdrawn."""
+    earlier = read_outbox(messages.sparkSession, path).where((F.col("report") == report) & (F.col("as_of") == as_of))
+    gone = earlier.join(messages, "audience", "left_anti").select("report", "audience", "as_of")
+    return upsert_outbox(messages.unionByName(gone, allowMissingColumns=True), path)

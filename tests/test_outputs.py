@@ -12,7 +12,7 @@ from shelfwatch.plans import jobs, loads, messages
 from shelfwatch.plans import sql as reference_sql
 from shelfwatch.plans.contact_center import ContactCenterReport
 from shelfwatch.plans.price_alert import PriceAlert
-from shelfwatch.sources.sinks import read_outbox, upsert_outbox, write_sheets
+from shelfwatch.sources.sinks import read_dataset, read_outbox, sheet_path, upsert_outbox, write_sheets
 from shelfwatch.sources.tables import SCHEMAS, Tables, table_path
 from shelfwatch.sources.versions import InsufficientHistory
 from shelfwatch.streaming.activity_kpis import read_result, run_activity_kpis, upsert_batch
@@ -28,6 +28,21 @@ def test_sheet_export_round_trip_and_rerun(spark, scratch):
             assert got == {("Some sheet", 2, 2), ("Empty", 0, 2)}
 
 
+def test_text_sheets_keep_values(spark, scratch):
+    rows = [(1, "two\nlines"), (2, ""), (3, None), (4, ' "quoted", and blanks '), (5, "back\\slash")]
+    df = spark.createDataFrame(rows, "id bigint, name string")
+    write_sheets({"Names": df}, scratch, "rep", "csv")
+    back = read_dataset(spark, sheet_path(scratch, "rep", "Names"), df.schema, "csv")
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_messages_within_a_second_are_kept_apart(spark, scratch):
+    for part in ("", ".250000", ".500000"):
+        out = upsert_outbox(_message(spark, "price", "all", f"2026-03-20 08:00:00{part}", f"at {part}"), scratch + "/outbox")
+    assert out.count() == 3
+    assert jobs.run_folder("x", "price", "2026-03-20 08:00:00.5") != jobs.run_folder("x", "price", "2026-03-20 08:00:00")
+
+
 def _message(spark, report, audience, as_of, subject):
     return spark.createDataFrame(
         [(report, audience, subject, ["a@x.example"], [], None, "<p>body</p>")],

@@ -71,6 +71,11 @@ QUERIES = {
     "product_snapshot_audit": audit.product_snapshot_audit,
     "shipping_snapshot_audit": audit.shipping_snapshot_audit,
     "snapshot_coverage": audit.snapshot_coverage,
+    "product_change_history": catalog.product_change_history,
+    "misspelled_shop_parts": catalog.misspelled_shop_parts,
+    "price_category_detail": price_alert.price_category_detail,
+    "cc_range_report": contact_center.cc_range_report,
+    "cc_agent_trend": contact_center.cc_agent_trend,
     "sales_metrics_comparison": comparison.sales_metrics_comparison,
 }
 # Queries that write outputs get a fresh target per run.

@@ -206,15 +206,14 @@ def test_kpis_of_system_rows_are_zero(spark):
 def test_team_total_rounds_half_up(spark):
     ts = datetime(2024, 3, 15, 9, 0)
     df = spark.createDataFrame([activity(1, ts, 1, 32, 5)], ACTIVITY)
-    rows = kpi.with_team_totals(kpi.agent_table(kpi.period_slices(df, datetime(2024, 3, 15, 14, 0)))).collect()
+    rows = kpi.agents_with_totals(kpi.period_slices(df, datetime(2024, 3, 15, 14, 0))).collect()
     total = [r for r in rows if r["agent_no"] == "Total"][0]
     assert (total["conversion"], total["group_team"], total["team_no"]) == (3.13, "T1", "")
 
 
 def test_grand_totals_exist_for_empty_input(spark):
     empty = spark.createDataFrame([], ACTIVITY)
-    board = kpi.team_leaderboard(kpi.period_slices(empty, datetime(2024, 3, 15, 14, 0)))
-    rows = kpi.with_grand_totals(spark, board).collect()
+    rows = kpi.leaderboard_with_totals(spark, kpi.period_slices(empty, datetime(2024, 3, 15, 14, 0))).collect()
     assert len(rows) == 9
     assert all(r["team_no"] == "Total" and r["orders"] == 0 and r["aov"] == 0.0 for r in rows)
 
