@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from ..functions.text import pct_text, plain_text, promo_text
 from ..operators import catalog as cat
-from ..operators.diff import COST, PRICE, PRICE_METRICS, snapshot_diff, unmatched_rows
+from ..operators.diff import COST, DIFF_KEYS, PRICE, PRICE_METRICS, snapshot_diff, unmatched_rows
 from ..operators.ranking import (BRAND_LINE_COLUMNS, VENDOR_LINE_COLUMNS, flag_top, revenue_by_brand_name,
                                  revenue_by_vendor_name, top_by_revenue, trailing_sales)
 from ..operators.scope import DEFAULT_DOMAIN, domain_parts, scope_to_domain
 from ..operators.summaries import (alert_order, any_mean_above, average_changes,
                                    both_shares_above, increase_counts, with_shares)
+from ..sources.sinks import bucketed_table, source_key
 from ..sources.tables import Tables
 from ..sources.versions import (VersionPair, baseline_by_lookback, newest_version, snapshot_at_version,
                                 versions_or_baseline)
@@ -69,6 +70,7 @@ class PriceAlertConfig:
     current_version: int | None = None
     previous_version: int | None = None
     recipients: tuple = field(default=defaults.PRICE_RECIPIENTS)
+    snapshot_buckets: int | None = None  # store compared snapshots in this many buckets of the diff key
 
 
 class PriceAlert(PlanSteps):
@@ -100,7 +102,10 @@ class PriceAlert(PlanSteps):
 
     # -- diff -------------------------------------------------------------
     def sellable(self, version: int) -> DataFrame:
-        return cat.sellable(snapshot_at_version(self.t.products, version))
+        rows, buckets = cat.sellable(snapshot_at_version(self.t.products, version)), self.config.snapshot_buckets
+        if not buckets:
+            return rows
+        return bucketed_table(rows, f"sellable_{source_key(self.t.root)}_v{version}_in_{buckets}", DIFF_KEYS, buckets)
 
     @property
     def diff(self) -> DataFrame:
@@ -287,6 +292,11 @@ def price_changes(spark: SparkSession, root: str, **params) -> DataFrame:
     return PriceAlert.at(spark, root, **params).diff
 
 
+def price_changes_from_buckets(spark: SparkSession, root: str, snapshot_buckets: int = 64, **params) -> DataFrame:
+    """The same changes from snapshots that are stored in buckets once, so that a version is never shuffled again."""
+    return PriceAlert.at(spark, root, snapshot_buckets=snapshot_buckets, **params).diff
+
+
 def domain_price_changes(spark: SparkSession, root: str, **params) -> DataFrame:
     """Price changes of parts sold on the shop, identical rows collapsed."""
     return PriceAlert.at(spark, root, **params).scoped()

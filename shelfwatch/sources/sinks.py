@@ -11,6 +11,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ OUTBOX_SCHEMA = (
 )
 OUTBOX_COLUMNS = ["report", "audience", "as_of", "subject", "to_list", "cc_list", "attachment_name", "body"]
 
-# Values are read as they were written: blanks at their ends, line breaks and quotes stay, and \\N tells
+# Values are read as they were written: blanks at their ends, line breaks and quotes stay, and \N tells
 # a missing value from an empty text.
 CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
                "multiLine": True, "escape": '"', "nullValue": "\\N"}
@@ -101,6 +102,18 @@ def write_sheets(sheets: dict[str, DataFrame], folder: str, report: str, fmt: st
     return manifest
 
 
+def bucketed_table(rows: DataFrame, name: str, keys: list[str], buckets: int) -> DataFrame:
+    """``rows`` as a catalog table in sorted buckets of ``keys``; a table of that name is used as it is.
+
+    Tables with equal buckets join on these keys without a shuffle.
+    """
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(name):
+        path = work_dir(spark, "shelfwatch", "buckets", f"{name}_{uuid.uuid4().hex}")
+        (rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
 def sheet_path(folder: str, report: str, sheet: str) -> str:
     return f"{folder.rstrip('/')}/{slug(report)}/{slug(sheet)}"
 

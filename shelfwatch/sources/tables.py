@@ -54,7 +54,7 @@ def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
 
     ``schema`` is Spark DDL such as ``"period string, site_region string"``.
     """
-    fields = [part.strip().split(" ", 1) for part in schema.split(",")]
+    fields = [part.strip().split(" ", 1) for part in schema.split(", ")]
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
     structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows]

@@ -15,7 +15,7 @@ from shelfwatch.plans.price_alert import PriceAlert
 from shelfwatch.sources.sinks import read_dataset, read_outbox, sheet_path, upsert_outbox, write_sheets
 from shelfwatch.sources.tables import SCHEMAS, Tables, table_path
 from shelfwatch.sources.versions import InsufficientHistory
-from shelfwatch.streaming.activity_kpis import read_result, run_activity_kpis, upsert_batch
+from shelfwatch.streaming.activity_kpis import known_partials, read_result, run_activity_kpis, summed_partials, upsert_batch
 
 
 def test_sheet_export_round_trip_and_rerun(spark, scratch):
@@ -163,6 +163,22 @@ def test_retried_batch_is_not_counted_twice(spark, scratch):
     assert sorted(map(tuple, read_result(spark, scratch + "/r").collect()), key=repr) == once
 
 
+def test_merged_partials_give_the_same_result(spark, scratch):
+    """Also when a batch stops while it merges, and is then retried."""
+    activity = Tables(spark, data_dir("sf0.001")).activity.dropDuplicates(["activity_id"])
+    result = lambda name: sorted(map(tuple, read_result(spark, f"{scratch}/{name}-result").collect()), key=repr)
+    upsert_batch(activity, 0, f"{scratch}/once", f"{scratch}/once-result")
+    for i in range(7):
+        batch = activity.where(F.pmod(F.xxhash64("activity_id"), F.lit(7)) == i)
+        if i == 4:  # an earlier try left a merge of too little behind
+            summed_partials(known_partials(spark, f"{scratch}/many", 1).limit(3)).write.partitionBy("day").parquet(f"{scratch}/many_merged/before=2")
+        upsert_batch(batch, i, f"{scratch}/many", f"{scratch}/many-result", stretch_batches=2)
+    assert result("many") == result("once")
+    merged = known_partials(spark, f"{scratch}/many", 3)
+    files = [f for f in merged.inputFiles() if "before=3" in f]
+    assert len(files) == merged.select("day").distinct().count()
+
+
 def test_approximate_catalog_size_is_within_bounds(spark):
     from shelfwatch.plans import catalog
     root = data_dir("sf0.01")

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from conftest import data_dir
+from shelfwatch.operators.diff import PRICE_METRICS, snapshot_diff
 from shelfwatch.plans import backfill, contact_center, inventory_alert, messages, price_alert
 
 PLANS = {
@@ -134,3 +135,17 @@ def test_promotion_dates_are_utc_dates(spark):
         assert (row["d"], row["s"]) == ("2025-10-20", "-")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_bucketed_snapshots_join_without_a_shuffle(spark):
+    root = data_dir("sf0.001")
+    changes = price_alert.price_changes_from_buckets(spark, root, snapshot_buckets=4)
+    assert sorted(changes.collect(), key=repr) == sorted(price_alert.price_changes(spark, root).collect(), key=repr)
+    snapshots = [price_alert.PriceAlert.at(spark, root, snapshot_buckets=4).sellable(v) for v in (10, 7)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # snapshots are too large for that
+    try:
+        plan = physical_plan(snapshot_diff(*snapshots, PRICE_METRICS))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
