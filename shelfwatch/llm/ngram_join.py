@@ -22,32 +22,31 @@ from .common import components, join_group_facts, marked_shared, only_shared, sa
 from .shingles import mixed, shingle_sets
 
 
-#: Longer inverted lists are probed, if a result can't be in them alone.
-LONG = 64
+#: Share of a set's inverted lists that are merged beyond the fewest possible, so that few members are left to probe for.
+MARGIN = 20
 
 
-def occurring(lists: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+def occurring(lists: list[np.ndarray], shingles: np.ndarray, sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
     """Members whose overlap with a set reaches what the two sizes need.
 
-    ``lists`` has the ascending members of each shingle of the set, ``sizes`` all members' set sizes.
-    A member that reaches it is in one of the shortest lists at least.  They are merged, as are all
-    short ones, and members are then looked up in the long ones for as long as they can still reach it.
+    ``lists`` has the ascending members of each of the set's ``shingles``, ``sets`` and ``sizes`` describe all members.
+    The short lists are merged with a heap.  A member that can still reach the overlap is then looked for in
+    the long lists by binary search, for all of them at once.
     """
     need = -(-percent * len(lists) // 100)
-    lists = sorted(lists, key=len)
-    cut = max(len(lists) - need + 1, sum(len(x) <= LONG for x in lists))
-    short, long = lists[:cut], lists[cut:]
-    merged = np.fromiter(heapq.merge(*(x.tolist() for x in short)), np.int64)
+    order = sorted(range(len(lists)), key=lambda i: len(lists[i]))
+    cut = min(len(lists), len(lists) - need + 1 + len(lists) // MARGIN)
+    merged = np.fromiter(heapq.merge(*(lists[i].tolist() for i in order[:cut])), np.int64)
     members, total = np.unique(merged, return_counts=True)
     # 100 * shared >= percent * (a + b - shared)
     wanted = -(-percent * (len(lists) + sizes[members]) // (100 + percent))
-    for left, probed in zip(range(len(long), 0, -1), long, strict=True):
-        able = total + left >= wanted
-        if not able.all():
-            members, total, wanted = members[able], total[able], wanted[able]
-        if not len(members):
-            break
-        total = total + (probed[np.minimum(np.searchsorted(probed, members), len(probed) - 1)] == members)
+    able = total + len(lists) - cut >= wanted
+    members, total, wanted = members[able], total[able], wanted[able]
+    long = np.sort(shingles[order[cut:]])
+    if len(long):
+        for i, member in enumerate(members):
+            own = sets[member]
+            total[i] += np.count_nonzero(own[np.minimum(np.searchsorted(own, long), len(own) - 1)] == long)
     return members[total >= wanted]
 
 
@@ -68,10 +67,11 @@ def block_links(sets: list[np.ndarray], percent: int, known: list[int] | None =
     """
     sizes = np.array([len(s) for s in sets])
     _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    sets = [np.sort(shingle[a:z]) for a, z in zip(starts, starts[1:], strict=False)]
     member = np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(shingle, kind="stable")
     lists = np.split(member[order], np.cumsum(np.bincount(shingle))[:-1])
-    starts = np.concatenate([[0], np.cumsum(sizes)])
     names = {k: i for i, k in reversed(list(enumerate(known or [])))}
     group = np.array([names[k] for k in known]) if known else np.arange(len(sets))
     count = np.bincount(group, minlength=len(sets))
@@ -79,7 +79,7 @@ def block_links(sets: list[np.ndarray], percent: int, known: list[int] | None =
     while len(left := np.flatnonzero(waiting & (group != count.argmax()))):
         i = int(left[0])
         waiting[i] = False
-        matches = occurring([lists[t] for t in shingle[starts[i]:starts[i + 1]]], sizes, percent)
+        matches = occurring([lists[t] for t in sets[i]], sets[i], sets, sizes, percent)
         for other in np.unique(group[matches]):
             if other != group[i]:
                 links.append((i, int(matches[group[matches] == other][0])))
@@ -154,12 +154,13 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", width: int = 5, p
     rows = sets.select("doc", F.explode(early).alias("shingle"))
     pivots = saved(rows.groupBy("shingle").agg(F.min("doc").alias("pivot"), F.count("*").alias("size")).where("size > 1"), "pivots")
     joined = join_group_facts(rows, pivots, "shingle", "size", open_docs.count()).where("pivot is not null")
-    around = saved(joined.groupBy("doc", "pivot").count().join(open_docs, "doc"), "around-pivots")
-    # Of the certain shared shingles at least one belongs to a pivot that is asked.
+    around = joined.groupBy("doc", "pivot").count().join(open_docs, "doc")
+    # Two partners share more of these shingles than both leave aside with their least common pivots,
+    # so they meet around one at least.
     ranked = Window.partitionBy("doc").orderBy(F.desc("count"), "pivot").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    asked = around.withColumn("asks", F.sum("count").over(ranked) >= F.col("need"))
-    blocks = asked.groupBy("pivot").agg(F.sum("n").alias("shingles"), F.count("*").alias("size"), F.max(F.col("asks") & (F.col("doc") != F.col("pivot"))).alias("used"))
-    blocks = saved(blocks.where("used and size > 1").withColumn("parts", F.ceil(F.col("shingles") / block_shingles).cast("int")).drop("shingles", "used"), "blocks")
+    asked = saved(around.withColumn("left", F.sum("count").over(ranked)).where(2 * F.col("left") >= F.col("need")).select("doc", "pivot", "n"), "asked-pivots")
+    blocks = asked.groupBy("pivot").agg(F.sum("n").alias("shingles"), F.count("*").alias("size"))
+    blocks = saved(blocks.where("size > 1").withColumn("parts", F.ceil(F.col("shingles") / block_shingles).cast("int")).drop("shingles"), "blocks")
     part = lambda c: F.pmod(F.xxhash64("doc"), F.col(c)).cast("int")
     members = saved(join_group_facts(asked.select("doc", "pivot"), blocks, "pivot", "size", open_docs.count()).where("parts is not null").withColumn("part", part("parts")).select("doc", "pivot", "parts", "part"), "block-members")
     # The pivot goes to every part of its block.

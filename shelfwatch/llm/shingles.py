@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
+#: Different words up to this length never cancel out in a sum of powers; longer ones have a hash of their own.
+LONG_WORD = 256
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _powers = np.ones(1, np.uint64)
@@ -58,6 +62,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple
     data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
     start, end, text = word_spans(data, offsets)
     words = span_hashes(data, start, end)
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        words[i] = int.from_bytes(hashlib.blake2b(data[start[i]:end[i]].tobytes(), digest_size=8).digest(), "little")
     count = np.bincount(text, minlength=n)
     before = np.concatenate([[0], np.cumsum(count)])
     up = powers(width + 1)[0]

@@ -145,6 +145,16 @@ def test_near_duplicates(documents, texts, empty, block):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_long_patterned_words_differ(spark):
+    """Sums of powers are equal for such a word and its complement."""
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate(str.maketrans("ab", "ba"))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word.upper())]
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1, 2: 2, 3: 1}
+
+
 def test_lines_one_edit_apart(spark):
     rng = random.Random(3)
     lines = {"".join(rng.choice("abc") for _ in range(9)) for _ in range(3)}
