@@ -36,7 +36,8 @@ def run_folder(out_dir: str, report: str, as_of, hourly: bool = False) -> str:
     return f"{out_dir.rstrip('/')}/{report}/as_of={ts.strftime('%Y%m%dT%H%M%S')}{part}"
 
 
-def _materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back."""
     write_dataset(df, path)
     return read_dataset(df.sparkSession, path, df.schema)
 
@@ -49,9 +50,9 @@ def _run_alert(plan, folder: str, report: str, fmt: str) -> DataFrame:
     message filter on the written alert sets instead of recomputing them.
     """
     spark = plan.t.spark
-    plan.use_diff(_materialize(plan.diff, f"{folder}/_diff"))
-    plan.use("top_brands", _materialize(plan.top_brands(), f"{folder}/_top_brands"))
-    plan.use("top_vendors", _materialize(plan.top_vendors(), f"{folder}/_top_vendors"))
+    plan.use_diff(materialize(plan.diff, f"{folder}/_diff"))
+    plan.use("top_brands", materialize(plan.top_brands(), f"{folder}/_top_brands"))
+    plan.use("top_vendors", materialize(plan.top_vendors(), f"{folder}/_top_vendors"))
     alerts = {"Brand alerts": plan.brand_alerts(), "Vendor alerts": plan.vendor_alerts()}
     first = write_sheets(alerts, folder, report, fmt)
     plan.use("brand_alerts", read_dataset(spark, sheet_path(folder, report, "Brand alerts"),
@@ -99,9 +100,9 @@ def cc_report_job(spark: SparkSession, root: str, out_dir: str | None = None, **
     out_dir = out_dir or default_out_dir(spark, root)
     report = ContactCenterReport.at(spark, root, **params)
     folder = run_folder(out_dir, "cc", report.config.as_of, hourly=True)
-    report.use("sums", _materialize(report.sums(), f"{folder}/_sums"))
-    board = _materialize(report.leaderboard_with_total(), f"{folder}/leaderboard")
-    agents = _materialize(report.agents_with_totals(), f"{folder}/teams")
+    report.use("sums", materialize(report.sums(), f"{folder}/_sums"))
+    board = materialize(report.leaderboard_with_total(), f"{folder}/leaderboard")
+    agents = materialize(report.agents_with_totals(), f"{folder}/teams")
     outbox = report.outbox(board, agents)
     # One message per region and clock hour: a later run in the hour replaces it.
     hour = parse_ts(report.config.as_of).replace(minute=0, second=0, microsecond=0)
