@@ -4,7 +4,7 @@ The package turns versioned catalog snapshots, sales lines and contact-center
 activity into alert summaries, part-level sheets, leaderboards and rendered
 report messages.  Every operator is a lazy ``DataFrame -> DataFrame``
 transformation; only the commit-log version pair (a handful of scalars) is
-ever brought back to the Python process.
+ever collected by the driver.
 
 Layout:
 

@@ -256,7 +256,7 @@ def test_cc_job_counts_match_the_tables(spark, scratch):
 
 def test_command_line_runs_a_job(spark, scratch, capsys):
     from shelfwatch.__main__ import JOBS
-    assert set(JOBS) == {"price-alert", "inventory-alert", "cc-report"}
+    assert set(JOBS) == {"price-alert", "inventory-alert", "cc-report", "cc-team-report"}
     manifest = JOBS["cc-report"](spark, data_dir("sf0.001"), out_dir=scratch)
     assert manifest.count() == 18
     assert os.path.isdir(os.path.join(scratch, "outbox"))
