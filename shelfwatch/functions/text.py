@@ -32,8 +32,21 @@ def pct_text(value: Column | str) -> Column:
 
 
 def pct_value(text: Column | str) -> Column:
-    """Percent text (``'12.50%'``) back to its number; text that is not a number reads NULL."""
-    return F.btrim(_col(text), F.lit("%")).try_cast("double")
+    """Percent text (``'12.50%'``) back to its number; any other text reads NULL."""
+    t = _col(text)
+    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?%\z"), F.btrim(t, F.lit("%")).try_cast("double"))
+
+
+def whole_value(text: Column | str) -> Column:
+    """The whole number in a text; any other text reads NULL."""
+    t = _col(text)
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("bigint"))
+
+
+def date_value(text: Column | str) -> Column:
+    """The date in a ``yyyy-MM-dd`` text; any other text reads NULL."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), t.try_cast("date"))
 
 
 def plain_text(value: Column | str) -> Column:

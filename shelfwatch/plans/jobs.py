@@ -136,20 +136,31 @@ EXPORT_TITLES = {"domain": "Web shop", "top_flag": "Top seller", "id": "Catalog
                  "last_promo_end": "Last promotion ends"}
 
 
-def price_alert_export(spark: SparkSession, root: str, folder: str | None = None, fmt: str = "csv", **params) -> DataFrame:
-    """Write the brand and vendor alerts as tables for readers, and return their rows with the field names."""
-    folder = folder or work_dir(spark, "shelfwatch", source_key(root), "exports", "price_tables")
+def titled_columns(columns: list[str], entity: str) -> dict[str, str]:
+    """Field names of an exported alert table and the titles over them."""
+    titles = {**EXPORT_TITLES, "name": entity.capitalize()}
+    return {c: titles[c] for c in columns}
+
+
+def write_alert_tables(plan: PriceAlert, folder: str, fmt: str = "csv") -> DataFrame:
+    """Write a report's brand and vendor alerts under titles, and return the rows as they were written."""
     parts = []
-    for entity, table in PriceAlert.at(spark, root, **params).export_tables().items():
+    for entity, table in plan.export_tables().items():
         path = f"{folder.rstrip('/')}/{entity}"
         # One row per alerted brand or vendor: one file, in the order of the alert.
-        titled = relabel(table, {**EXPORT_TITLES, "name": entity.capitalize()}).coalesce(1)
+        titled = relabel(table, titled_columns(table.columns, entity)).coalesce(1)
         write_dataset(titled, path, fmt)
-        back = read_dataset(spark, path, titled.schema, fmt).toDF(*table.columns)
+        back = read_dataset(plan.t.spark, path, titled.schema, fmt).toDF(*table.columns)
         parts.append(back.select(F.lit(entity).alias("entity"), *table.columns))
     return parts[0].unionByName(parts[1])
 
 
+def price_alert_export(spark: SparkSession, root: str, folder: str | None = None, fmt: str = "csv", **params) -> DataFrame:
+    """Write the brand and vendor alerts as tables for readers, and return their rows with the field names."""
+    folder = folder or work_dir(spark, "shelfwatch", source_key(root), "exports", "price_tables")
+    return write_alert_tables(PriceAlert.at(spark, root, **params), folder, fmt)
+
+
 def outbox_upsert(spark: SparkSession, root: str, outbox_path: str | None = None, as_of: str | None = None,
                   alert_as_of: str | None = None, cc_as_of: str | None = None) -> DataFrame:
     """Merge the price, inventory and contact-center messages of one run into the outbox.

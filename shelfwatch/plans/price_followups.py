@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
@@ -126,6 +127,24 @@ def price_alert_followup(spark: SparkSession, root: str, **params) -> DataFrame:
         "price_up_share", "earlier_price_up_share")
 
 
+def missed_days(spark: SparkSession, root: str, first_day: str, last_day: str, out_dir: str, **params) -> Iterator[tuple]:
+    """Each day's alert as if run at 08:00 UTC: ``as_of, plan, current, previous``; no plan where a version is missing."""
+    start, end = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    for day in (start + timedelta(days=n) for n in range((end - start).days + 1)):
+        as_of = datetime.combine(day, time(8))
+        plan = PriceAlert.at(spark, root, **params, as_of=as_of.isoformat(sep=" "))
+        current, previous = known_versions(plan, ts_lit(as_of))
+        if current is None or previous is None:
+            yield as_of, None, current, previous
+            continue
+        plan = PriceAlert(plan.t, replace(plan.config, current_version=current, previous_version=previous))
+        folder = run_folder(out_dir, "price_catchup", as_of)
+        plan.use_diff(materialize(plan.diff, f"{folder}/diff"))
+        plan.use("brand_alerts", materialize(plan.brand_alerts(), f"{folder}/brands"))
+        plan.use("vendor_alerts", materialize(plan.vendor_alerts(), f"{folder}/vendors"))
+        yield as_of, plan, current, previous
+
+
 def price_alert_catchup_job(spark: SparkSession, root: str, first_day: str = "2026-03-13", last_day: str = "2026-03-20",
                             out_dir: str | None = None, **params) -> DataFrame:
     """Make up the alerts of missed days, as if each had run at 08:00 UTC; a message goes out for days with alerts.
@@ -133,23 +152,15 @@ def price_alert_catchup_job(spark: SparkSession, root: str, first_day: str = "20
     A rerun replaces the messages of its days, and takes back those of days that have no alert any more.
     """
     out_dir = out_dir or default_out_dir(spark, root)
-    start, end = date.fromisoformat(first_day), date.fromisoformat(last_day)
     rows = []
-    for day in (start + timedelta(days=n) for n in range((end - start).days + 1)):
-        as_of = datetime.combine(day, time(8))
-        plan = PriceAlert.at(spark, root, **params, as_of=as_of.isoformat(sep=" "))
-        current, previous = known_versions(plan, ts_lit(as_of))
-        alerts, status = [0, 0], "no history"
-        message = None
-        if current is not None and previous is not None:
-            plan = PriceAlert(plan.t, replace(plan.config, current_version=current, previous_version=previous))
-            folder = run_folder(out_dir, "price_catchup", as_of)
-            plan.use_diff(materialize(plan.diff, f"{folder}/diff"))
-            tables = [materialize(df, f"{folder}/{name}") for name, df in (("brands", plan.brand_alerts()), ("vendors", plan.vendor_alerts()))]
+    for as_of, plan, current, previous in missed_days(spark, root, first_day, last_day, out_dir, **params):
+        if plan is None:
+            alerts, status = [0, 0], "no history"
+            message = literal_frame(spark, [], "report string, audience string, subject string, to_list array<string>, cc_list array<string>, attachment_name string, body string")
+        else:
+            tables = [plan.brand_alerts(), plan.vendor_alerts()]
             alerts = [df.count() for df in tables]
             status, message = "message" if any(alerts) else "quiet", price_message(plan, *tables)
-        if message is None:
-            message = literal_frame(spark, [], "report string, audience string, subject string, to_list array<string>, cc_list array<string>, attachment_name string, body string")
         replace_message(message, f"{out_dir}/outbox", "price", ts_lit(as_of))
-        rows.append((day.isoformat(), current, previous, *alerts, status))
+        rows.append((as_of.date().isoformat(), current, previous, *alerts, status))
     return literal_frame(spark, rows, "day date, current_version bigint, previous_version bigint, brand_alerts bigint, vendor_alerts bigint, status string")
