@@ -1,7 +1,7 @@
 """Remove byte strings that occur more than once in a corpus, with suffix sorting.
 
-Every string of ``length`` bytes picks the smallest-hashed gram in it, so equal strings
-pick equal grams.  Strings whose gram occurs once can't repeat, and neighbouring strings
+Every string of ``length`` bytes picks the smallest-hashed gram of half its length, so equal
+strings pick equal grams.  Strings whose gram occurs once can't repeat, and neighbouring strings
 with the same gram and the same surroundings elsewhere repeat as a whole.  What is left,
 the edges of repeated passages, is suffix-sorted gram by gram: strings that repeat there
 stand next to each other.
@@ -9,7 +9,6 @@ stand next to each other.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +20,6 @@ from .common import marked_shared, only_shared, saved, text_runs
 from .shingles import span_hashes
 from .suffixes import suffix_order
 
-#: Bytes of the gram that stands for a string.
-GRAM = 40
 #: Gram, contents, document (key and text hash), first and last start of the strings, place of the gram.
 STARTS = "gram long, salt long, shared boolean, same long, doc long, sum long, low int, high int, at int"
 
@@ -41,10 +38,11 @@ def string_groups(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     none = (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     if len(data) < length:
         return none
-    at = np.arange(len(data) - GRAM + 1)
-    grams = span_hashes(data, at, at + GRAM)
+    size = length // 2
+    at = np.arange(len(data) - size + 1)
+    grams = span_hashes(data, at, at + size)
     bits = np.uint64(max(20, len(data).bit_length()))
-    picked = smallest_in_window(grams >> bits << bits | at.astype(np.uint64), length - GRAM + 1) & ((np.uint64(1) << bits) - np.uint64(1))
+    picked = smallest_in_window(grams >> bits << bits | at.astype(np.uint64), length - size + 1) & ((np.uint64(1) << bits) - np.uint64(1))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     starts = np.flatnonzero(np.repeat(offsets[1:], np.diff(offsets))[:len(picked)] - at[:len(picked)] >= length)
     if not len(starts):
@@ -55,20 +53,29 @@ def string_groups(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     return text[low], low, high, picked[new], grams[picked[new]], span_hashes(data, low, high + length)
 
 
-def repeated_starts(texts: list[bytes], length: int) -> list[tuple[int, int, int]]:
-    """Starts of strings that occur twice in ``texts``, as ``(text, first, last)``."""
-    joined, edges, where = bytearray(), [], []
+def repeated_starts(texts: list[bytes], cores: list[tuple[int, int]], length: int) -> list[tuple[int, int, int]]:
+    """Starts of ``length``-byte strings that occur twice in ``texts``, as ``(text, first, last)``.
+
+    Every string of a text contains its core, the bytes ``(from, upto)``.  Equal strings have equal cores
+    at the same place, so a core is sorted as one symbol and bytes are only compared around it.
+    """
     symbols: list[int] = []
-    for number, t in enumerate(texts):
-        joined += t + b"\0"
-        symbols += [x + 1 for x in t]
+    where: list[int] = []
+    first: list[int] = []
+    names: dict[bytes, int] = {}
+    for number, (t, (low, high)) in enumerate(zip(texts, cores, strict=True)):
+        first.append(len(symbols))
+        symbols += [x + 1 for x in t[:low]]
+        symbols.append(names.setdefault(t[low:high], 257 + len(names)))
+        symbols += [x + 1 for x in t[high:]]
         symbols.append(0)
-        where += [number] * (len(t) + 1)
-        edges.append(len(joined) - 1)
-    joined, hit, last = bytes(joined), set(), None
+        where += [number] * (len(symbols) - len(where))
+    hit, last = set(), None
     for i in suffix_order(symbols):
-        if i + length <= edges[where[i]]:
-            string = joined[i:i + length]
+        text = texts[where[i]]
+        start = i - first[where[i]]  # no string starts behind its core, so symbols and bytes count alike
+        if start + length <= len(text):
+            string = text[start:start + length]
             if last is not None and last[1] == string:
                 hit |= {last[0], i}
             last = i, string
@@ -78,7 +85,6 @@ def repeated_starts(texts: list[bytes], length: int) -> list[tuple[int, int, int
             runs[-1][2] = i
         else:
             runs.append([where[i], i, i])
-    first = [0, *(e + 1 for e in edges)]
     return [(t, a - first[t], b - first[t]) for t, a, b in runs]
 
 
@@ -129,7 +135,8 @@ def repeated_strings(documents: DataFrame, length: int = 200, key: str = "doc_id
         held: list[dict] = []
         size = 0
         def settle() -> pa.RecordBatch:
-            runs = repeated_starts([r["text"] for r in held], length)
+            cores = [(r["at"] - r["near"] - r["low"], r["at"] - r["far"] - r["low"] + length) for r in held]
+            runs = repeated_starts([r["text"] for r in held], cores, length)
             return pa.RecordBatch.from_pydict({"doc": [held[t]["doc"] for t, *_ in runs], "sum": [held[t]["sum"] for t, *_ in runs], "low": [held[t]["low"] + a for t, a, _ in runs], "high": [held[t]["low"] + b for t, _, b in runs]},
                                               schema=pa.schema([("doc", pa.int64()), ("sum", pa.int64()), ("low", pa.int32()), ("high", pa.int32())]))
         for b in batches:
@@ -143,11 +150,11 @@ def repeated_strings(documents: DataFrame, length: int = 200, key: str = "doc_id
             yield settle()
 
     # Starts lie ``near`` to ``far`` bytes before the gram.
-    waiting, turn = waiting.withColumns({"near": F.lit(0), "far": F.lit(length - GRAM)}), 0
+    waiting, turn = waiting.withColumns({"near": F.lit(0), "far": F.lit(length - length // 2)}), 0
     while True:
         turn += 1
         crowd = saved(waiting.groupBy("gram").agg(F.count("*").alias("crowd")), f"crowds-{turn}")
-        few = waiting.join(crowd.where(F.col("crowd").between(2, group_rows)).select("gram"), "gram").select("doc", "sum", "gram", "low", "high", "text")
+        few = waiting.join(crowd.where(F.col("crowd").between(2, group_rows)).select("gram"), "gram").select("doc", "sum", "gram", "low", "high", "at", "near", "far", "text")
         ranges.append(few.repartition(tasks, "gram").sortWithinPartitions("gram").mapInArrow(sort, "doc long, sum long, low int, high int"))
         many = crowd.where(F.col("crowd") > group_rows)
         if many.isEmpty():
