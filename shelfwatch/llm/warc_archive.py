@@ -3,8 +3,8 @@
 Pages are written as gzipped WARC records; a page whose payload another page also has
 becomes a revisit record without a payload.  Captures are sorted by URL key with the
 host reversed (``com,example,www)/path``) and packed into compressed blocks; a sparse
-directory lists each block's first and last key.  A lookup compares these keys in every row of
-the block table, finds lines by binary search in a block and reads only the records' byte ranges.
+directory lists each block's first and last key.  A lookup skips stretches of blocks outside
+its keys, finds lines by binary search in a block and reads only the records' byte ranges.
 """
 
 from __future__ import annotations
@@ -158,8 +158,11 @@ def captured(archive: Archive, urls: list[str] | None = None, with_payload: bool
     blocks = archive.blocks
     keys = None if urls is None else sorted({quote(url_key(u), safe="/:=&?~#+!$,;@()*[]") for u in urls})
     if keys is not None:
-        wanted = F.udf(lambda first, last: bisect_left(keys, first) < bisect_right(keys, last), "boolean")
-        blocks = blocks.where(wanted("first", "last"))
+        # Blocks are stored in the order of their keys, so the outer bounds let whole stretches of them go unread.
+        if keys:
+            blocks = blocks.where((F.col("last") >= keys[0]) & (F.col("first") <= keys[-1]))
+        stated = F.array(*map(F.lit, keys)).cast("array<string>")
+        blocks = blocks.where(F.exists(stated, lambda k: k.between(F.col("first"), F.col("last"))))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -299,3 +299,6 @@ def test_archive_round_trip(spark):
         assert got[i]["record_type"] == "revisit" or bytes(got[i]["payload"]) == body
     found = warc_archive.captured(archive, ["http://a.example/", "http://none.example/"]).collect()
     assert [r["page_id"] for r in found] == [2]
+    for i, url, _ in pages:
+        assert i in {r["page_id"] for r in warc_archive.captured(archive, [url, "http://none.example/"]).collect()}
+    assert warc_archive.captured(archive, []).count() == 0
