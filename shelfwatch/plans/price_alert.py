@@ -130,17 +130,26 @@ class PriceAlert(PlanSteps):
         return scope_to_domain(self.diff, self.parts(), self.config.domain)
 
     # -- labels -----------------------------------------------------------
+    @plan_step
+    def brand_sales(self) -> DataFrame:
+        """Sales lines that rank the brands; so for vendors."""
+        return self.t.sales
+
+    @plan_step
+    def vendor_sales(self) -> DataFrame:
+        return self.t.sales
+
     @plan_step
     def top_brands(self) -> DataFrame:
         c = self.config
-        lines = trailing_sales(self.t.sales, c.as_of, c.days, c.order_type, BRAND_LINE_COLUMNS)
+        lines = trailing_sales(self.brand_sales(), c.as_of, c.days, c.order_type, BRAND_LINE_COLUMNS)
         return top_by_revenue(revenue_by_brand_name(lines, self.t.brands),
                               "manufacturer_id", "brand", self.config.top_n)
 
     @plan_step
     def top_vendors(self) -> DataFrame:
         c = self.config
-        lines = trailing_sales(self.t.sales, c.as_of, c.days, c.order_type, VENDOR_LINE_COLUMNS)
+        lines = trailing_sales(self.vendor_sales(), c.as_of, c.days, c.order_type, VENDOR_LINE_COLUMNS)
         return top_by_revenue(revenue_by_vendor_name(lines, self.t.vendors),
                               "vendor_id", "vendor", self.config.top_n)
 
@@ -206,13 +215,17 @@ class PriceAlert(PlanSteps):
                                           "avg_price_pct"), "manufacturer_id", "brand")
 
     # -- vendor sheets ----------------------------------------------------
+    @plan_step
+    def vendor_sizes(self) -> DataFrame:
+        return cat.catalog_size(self.live, "today_vendor_id")
+
     @plan_step
     def vendor_shares(self) -> DataFrame:
         c = self.config
         counts = self.scoped().groupBy("domain", "today_vendor_id", "vendor_name").agg(
             F.count_if(F.col("cost_pct") > F.lit(c.count_above)).alias("cost_up_count"),
             F.count_if(F.col("price_pct") > F.lit(c.count_above)).alias("price_up_count"))
-        sizes = cat.catalog_size(self.live, "today_vendor_id").withColumnRenamed("today_vendor_id", "_vid")
+        sizes = self.vendor_sizes().withColumnRenamed("today_vendor_id", "_vid")
         counts = counts.join(sizes, counts["today_vendor_id"] == sizes["_vid"], "left").drop("_vid")
         shares = with_shares(counts)
         promo = self.vendor_promo_end().select(F.col("today_vendor_id").alias("_pvid"), "last_promo_end")

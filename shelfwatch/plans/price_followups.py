@@ -13,13 +13,13 @@ from ..functions.numeric import pct_change
 from ..functions.text import ts_lit
 from ..operators import catalog as cat
 from ..operators.diff import DIFF_KEYS
-from ..operators.ranking import trailing_sales
+from ..operators.ranking import BRAND_LINE_COLUMNS, VENDOR_LINE_COLUMNS, daily_sales, trailing_sales
 from ..operators.summaries import both_shares_above
 from ..sources.sinks import replace_message
 from ..sources.tables import Tables, literal_frame
 from .jobs import default_out_dir, materialize, run_folder
 from .messages import price_message
-from .price_alert import PriceAlert
+from .price_alert import PriceAlert, PriceAlertConfig
 
 
 def vendor_switches(current: DataFrame, previous: DataFrame) -> DataFrame:
@@ -127,19 +127,40 @@ def price_alert_followup(spark: SparkSession, root: str, **params) -> DataFrame:
         "price_up_share", "earlier_price_up_share")
 
 
+def _shared_steps(plan: PriceAlert, folder: str) -> dict[str, DataFrame]:
+    """What the alerts from this day on have in common, each written once: all but the diff and its summaries."""
+    c, written = plan.config, {}
+    for step, columns in (("brand_sales", BRAND_LINE_COLUMNS), ("vendor_sales", VENDOR_LINE_COLUMNS)):
+        lines = trailing_sales(plan.t.sales, c.as_of, c.days, c.order_type, ["order_date", "order_type", *columns])
+        written[step] = materialize(daily_sales(lines, columns[1]), f"{folder}/{step}")
+    for step in ("parts", "vendor_sizes", "promo_entities", "brand_promo_end", "vendor_promo_end"):
+        written[step] = materialize(getattr(plan, step)(), f"{folder}/{step}")
+        plan.use(step, written[step])
+    return written
+
+
 def missed_days(spark: SparkSession, root: str, first_day: str, last_day: str, out_dir: str, **params) -> Iterator[tuple]:
-    """Each day's alert as if run at 08:00 UTC: ``as_of, plan, current, previous``; no plan where a version is missing."""
+    """Each day's alert as if run at 08:00 UTC: ``as_of, plan, current, previous``; no plan where a version is missing.
+
+    The days share what doesn't depend on them, and those with equal versions share their diff.
+    """
     start, end = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    tables, shared, changes = Tables(spark, root), {}, {}
     for day in (start + timedelta(days=n) for n in range((end - start).days + 1)):
         as_of = datetime.combine(day, time(8))
-        plan = PriceAlert.at(spark, root, **params, as_of=as_of.isoformat(sep=" "))
+        plan = PriceAlert(tables, PriceAlertConfig(**params, as_of=as_of.isoformat(sep=" ")))
         current, previous = known_versions(plan, ts_lit(as_of))
         if current is None or previous is None:
             yield as_of, None, current, previous
             continue
         plan = PriceAlert(plan.t, replace(plan.config, current_version=current, previous_version=previous))
         folder = run_folder(out_dir, "price_catchup", as_of)
-        plan.use_diff(materialize(plan.diff, f"{folder}/diff"))
+        shared = shared or _shared_steps(plan, folder)
+        for step, rows in shared.items():
+            plan.use(step, rows)
+        if (current, previous) not in changes:
+            changes[current, previous] = materialize(plan.scoped(), f"{folder}/changes")
+        plan.use("scoped", changes[current, previous])
         plan.use("brand_alerts", materialize(plan.brand_alerts(), f"{folder}/brands"))
         plan.use("vendor_alerts", materialize(plan.vendor_alerts(), f"{folder}/vendors"))
         yield as_of, plan, current, previous

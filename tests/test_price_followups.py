@@ -8,7 +8,7 @@ import pytest
 from conftest import data_dir
 from shelfwatch.functions.text import ts_lit
 from shelfwatch.operators import kpi
-from shelfwatch.plans import price_followups
+from shelfwatch.plans import price_alert, price_followups
 from shelfwatch.plans.price_alert import PriceAlert
 from shelfwatch.sources.sinks import read_outbox
 from shelfwatch.sources.tables import SCHEMAS
@@ -64,6 +64,20 @@ def test_missed_days_are_made_up(spark, scratch):
     assert sent == {r["day"] for r in days if r["status"] == "message"}
 
 
+def test_missed_days_share_diffs_and_the_live_catalog(spark, scratch, monkeypatch):
+    root, calls = data_dir("sf0.01"), []
+    for name in ("snapshot_diff", "newest_version"):
+        monkeypatch.setattr(price_alert, name, lambda *args, name=name, call=getattr(price_alert, name): calls.append(name) or call(*args))
+    days = list(price_followups.missed_days(spark, root, "2026-03-18", "2026-03-20", scratch))
+    assert [day[2:] for day in days] == [(7, 5), (10, 7), (10, 7)]
+    assert sorted(calls) == ["newest_version", "snapshot_diff", "snapshot_diff"]
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    for as_of, plan, current, previous in days:
+        alone = PriceAlert.at(spark, root, as_of=str(as_of), current_version=current, previous_version=previous)
+        assert rows(plan.brand_alerts()) == rows(alone.brand_alerts()) != []
+        assert rows(plan.vendor_alerts()) == rows(alone.vendor_alerts())
+
+
 def test_late_activity_restates_a_day(spark):
     day, report = datetime(2024, 3, 1, 23, 59), datetime(2024, 3, 2, 14)
     row = lambda i, team, loaded, orders=1: (i, day, "a", "A", team, "Team", "Boss", "US", orders, Decimal("5.00"), 4, loaded)
