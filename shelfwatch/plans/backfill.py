@@ -36,6 +36,15 @@ def _sellable_versions(products: DataFrame) -> DataFrame:
         .select("version", *cat.PRODUCT_COLUMNS)
 
 
+def _counted_rows(diff: DataFrame, above: float) -> DataFrame:
+    """The diff as the shares count it: of rows that didn't rise only the part number is kept, so that they collapse."""
+    rose = (F.col("cost_pct") > F.lit(above)) | (F.col("price_pct") > F.lit(above))
+    keys = [*PAIR_KEYS, "manufacturer_id", "brand", "mpn"]
+    rest = [c for c in diff.columns if c not in (*keys, "cost_pct", "price_pct", "cost_mark", "price_mark")]
+    return diff.select(*keys, *(F.when(rose, F.col(c)).alias(c) for c in ("cost_pct", "price_pct")),
+                       F.when(rose, F.struct(*rest)).alias("risen"))
+
+
 def brand_share_history(t: Tables, domain: str = DEFAULT_DOMAIN, count_above: float = 5.0,
                         alert_above: float = 4.99) -> DataFrame:
     """Brand rise shares of every consecutive merge pair, all pairs diffed in one plan."""
@@ -48,7 +57,8 @@ def brand_share_history(t: Tables, domain: str = DEFAULT_DOMAIN, count_above: fl
         .withColumnRenamed("_c", "current_version").withColumnRenamed("_p", "previous_version")
     diff = snapshot_diff(cur, prev, [QUANTITY_LEVEL, COST, PRICE], pair_keys=PAIR_KEYS)
     named = cat.with_brand(diff, t.brands)
-    scoped = scope_to_domain(named, domain_parts(t.fitments, t.vehicle_domains, domain), domain)
+    scoped = scope_to_domain(_counted_rows(named, count_above), domain_parts(t.fitments, t.vehicle_domains, domain), domain,
+                             spread_by=["current_version", "manufacturer_id", "mpn"])
     shares = with_shares(increase_counts(scoped, [*PAIR_KEYS, "domain", "manufacturer_id", "brand"], count_above))
     return shares.select(*PAIR_KEYS, "domain", "manufacturer_id", "brand", "total_mpn", "cost_up_share",
                          "price_up_share", both_shares_above(alert_above).alias("alerted"))

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import history
-from shelfwatch.operators.scope import misspelled_parts
-from shelfwatch.plans import inventory_alert
+from shelfwatch.operators.scope import misspelled_parts, scope_to_domain
+from shelfwatch.operators.summaries import increase_counts
+from shelfwatch.plans import backfill, inventory_alert
 from shelfwatch.sources.tables import SCHEMAS, table_path
 
 PRODUCT = "version long, id long, today_vendor_id long, total_quantity long, today_cost double, today_price double, forsale string, mpn string, manufacturer_id long"
@@ -73,3 +74,15 @@ def test_products_with_shipping_need_no_earlier_versions(spark, scratch):
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(scratch, name))
     row = inventory_alert.products_with_shipping(spark, scratch, shipping_current=9).first()
     assert (row["id"], row["shipping_price"], row["shipping_cost"]) == (1, 3.5, 2.5)
+
+
+def test_history_keeps_whole_rows_only_of_parts_that_rose(spark):
+    row = lambda part, id, cost_pct, price_pct=0.0: (1, 0, id, 7, part, "Brand", 3, cost_pct, 1, price_pct, 1)
+    rows = [row("still", 1, 0.0), row("still", 2, 5.0), row("still", 3, None), row("up", 4, 6.0), row("up", 4, 6.0), row("up", 5, 6.0), row("dearer", 6, None, 9.0)]
+    diff = spark.createDataFrame(rows, "current_version long, previous_version long, id long, manufacturer_id long, mpn string, brand string, "
+                                       "current_quantity long, cost_pct double, cost_mark int, price_pct double, price_mark int")
+    parts = diff.select("manufacturer_id", "mpn").distinct()
+    scoped = scope_to_domain(backfill._counted_rows(diff, 5.0), parts, spread_by=["mpn"])
+    assert sorted(r["mpn"] for r in scoped.collect()) == ["dearer", "still", "up", "up"]
+    counts = [increase_counts(df, ["manufacturer_id"]).collect() for df in (scoped, scope_to_domain(diff, parts))]
+    assert counts[0] == counts[1] == [(7, 3, 2, 1)]
