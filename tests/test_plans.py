@@ -149,3 +149,8 @@ def test_bucketed_snapshots_join_without_a_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_alert_history_is_counted_in_all_shuffle_partitions(spark):
+    # Partitions of a given number are not merged by their stored size.
+    assert "REPARTITION_BY_NUM" in physical_plan(backfill.price_alert_backfill(spark, data_dir("sf0.001")))
